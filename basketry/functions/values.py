@@ -35,3 +35,25 @@ def whole_number(text: Column) -> Column:
     trimmed = F.trim(text)
     digits = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)(\.0*)?$", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
+
+
+_DAY_US = 86_400_000_000
+_HOUR_US = 3_600_000_000
+
+
+def utc_day(ts: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_DAY_US)).cast("int"))
+
+
+def utc_day_end_micros(ts: str | Column) -> Column:
+    """Microseconds since the epoch at which the timestamp's UTC day ends."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return (F.floor(F.unix_micros(c) / F.lit(_DAY_US)) + 1) * F.lit(_DAY_US)
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """The timestamp truncated to its UTC hour."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(_HOUR_US)) * F.lit(_HOUR_US))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions import line_value, sum_or_zero
+from basketry.functions import line_value, sum_or_zero, utc_day, utc_hour
 from basketry.operators.relational import broadcast_if_small
 
 
@@ -107,7 +107,7 @@ def daily_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and revenue per UTC calendar day of purchase."""
     prices = broadcast_if_small(products.where(F.col("product_id").isNotNull()).select("product_id", "price"))
     dated = lines.where(F.col("purchased_at").isNotNull()).join(prices, "product_id", "left")
-    return dated.groupBy(F.to_date(F.col("purchased_at")).alias("day")).agg(
+    return dated.groupBy(utc_day("purchased_at").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
         sum_or_zero("quantity").alias("units"),
         sum_or_zero(line_value()).alias("revenue"),
@@ -133,7 +133,7 @@ def hourly_line_counts(lines: DataFrame) -> DataFrame:
     """Lines, units and distinct purchases per UTC hour of purchase time."""
     return (
         lines.where(F.col("purchased_at").isNotNull())
-        .groupBy(F.date_trunc("hour", F.col("purchased_at")).alias("window_start"))
+        .groupBy(utc_hour("purchased_at").alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             sum_or_zero("quantity").alias("units"),
