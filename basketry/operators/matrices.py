@@ -2,9 +2,7 @@
 
 The long layout -- one row per non-empty cell -- is the one that scales: it
 is a plain two-key aggregate with map-side partial aggregation.  The wide
-layout, one column per product, is built from the long cells: each row key
-collects its own cells into a map (bounded by the products that key
-bought), and one projection reads the map once per product column.  The
+layout, one column per product, is a pivot of the long cells.  The
 column domain is the sorted set of products seen, collected to the driver
 under an explicit cap, because a DataFrame schema has to be known before
 the job runs.
@@ -103,20 +101,18 @@ def widen(
     fill=0,
 ) -> DataFrame:
     """Turn long cells ``(key, column, value)`` into one row per key and one
-    column per domain value, named ``<id><suffix>``, missing cells ``fill``."""
+    column per domain value, named ``<id><suffix>``, missing cells ``fill``.
+
+    Uses Spark's pivot with the domain given up front, which plans one
+    aggregate whose buffer holds a slot per column; the cells are unique
+    per (key, column), so each slot receives at most one value.
+    """
     if domain is None:
         domain = collect_domain(cells, column)
-    per_key = cells.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(column), F.col(value)))).alias("_cells")
-    )
-    value_type = cells.schema[value].dataType
-    cols = [
-        F.coalesce(F.col("_cells").getItem(F.lit(v).cast(cells.schema[column].dataType)), F.lit(fill).cast(value_type)).alias(
-            f"{v}{suffix}"
-        )
-        for v in domain
-    ]
-    return per_key.select(F.col(key), *cols)
+    domain = list(domain)
+    wide = cells.groupBy(key).pivot(column, domain).agg(F.sum(value))
+    wide = wide.na.fill(fill, subset=[c for c in wide.columns if c != key])
+    return wide.toDF(key, *[f"{v}{suffix}" for v in domain])
 
 
 def basket_matrix(lines: DataFrame, domain: Sequence[int] | None = None) -> DataFrame:
