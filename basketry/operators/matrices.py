@@ -99,10 +99,16 @@ def widen(
     column: str = "product_id",
     suffix: str = COLUMN_SUFFIX,
     fill=0,
+    ordered: bool = False,
 ) -> DataFrame:
     """Turn long cells ``(key, column, value)`` into one row per key and one
     column per domain value, named ``<id><suffix>``, missing cells ``fill``.
 
+    With ``ordered`` the rows come out in ascending key order: the narrow
+    cells are range-partitioned by key before the pivot, which the pivot's
+    aggregate reuses, and the wide rows are only sorted within partitions,
+    so they are never shuffled.
+
     Uses Spark's pivot with the domain given up front, which plans one
     aggregate whose buffer holds a slot per column; the cells are unique
     per (key, column), so each slot receives at most one value.
@@ -110,9 +116,12 @@ def widen(
     if domain is None:
         domain = collect_domain(cells, column)
     domain = list(domain)
+    if ordered:
+        cells = cells.repartitionByRange(F.col(key).asc_nulls_first())
     wide = cells.groupBy(key).pivot(column, domain).agg(F.sum(value))
     wide = wide.na.fill(fill, subset=[c for c in wide.columns if c != key])
-    return wide.toDF(key, *[f"{v}{suffix}" for v in domain])
+    wide = wide.toDF(key, *[f"{v}{suffix}" for v in domain])
+    return wide.sortWithinPartitions(F.col(key).asc_nulls_first()) if ordered else wide
 
 
 def basket_matrix(lines: DataFrame, domain: Sequence[int] | None = None) -> DataFrame:
@@ -126,10 +135,19 @@ def user_product_matrix(lines: DataFrame, domain: Sequence[int] | None = None) -
 
 
 def matrix_values(matrix: DataFrame, key: str) -> DataFrame:
-    """The matrix as the original export wrote it: rows in key order, key dropped."""
+    """The matrix as the original export wrote it: rows in key order, key dropped.
+
+    Pass a matrix built with ``widen(..., ordered=True)`` to avoid shuffling
+    the wide rows again.
+    """
     return matrix.orderBy(F.col(key).asc()).drop(key)
 
 
+def ordered_values(cells: DataFrame, key: str, value: str, domain: Sequence[int] | None = None) -> DataFrame:
+    """Wide matrix rows in key order without the key, from long cells."""
+    return widen(cells, key, value, domain, ordered=True).drop(key)
+
+
 def fill_cells(matrix: DataFrame, key: str, value=0) -> DataFrame:
     """Replace null cells with ``value`` in every column except the key."""
     return matrix.na.fill(value, subset=[c for c in matrix.columns if c != key])

@@ -216,7 +216,8 @@ def user_product_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
     """The basket matrix in the original export layout: rows by purchase, no key column."""
-    return matrices.matrix_values(matrices.basket_matrix(tables.purchase_lines(spark, folder)), "purchase_id")
+    cells = matrices.basket_line_counts(tables.purchase_lines(spark, folder))
+    return matrices.ordered_values(cells, "purchase_id", "line_count")
 
 
 # --- profiles --------------------------------------------------------------
