@@ -64,7 +64,7 @@ def enrich_transactions(lines: DataFrame, users: DataFrame, products: DataFrame)
     )
 
 
-def _valued_units(
+def valued_units(
     lines: DataFrame, users: DataFrame, products: DataFrame, product_columns: list[str]
 ) -> DataFrame:
     """Rows of ``user_id, <product_columns>, value`` whose sum per group is the
@@ -93,7 +93,7 @@ def _valued_units(
 
 def spend_by_user(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Total purchase value per user (``user_id, total_purchase_value``)."""
-    valued = _valued_units(lines, users, products, [])
+    valued = valued_units(lines, users, products, [])
     return valued.groupBy("user_id").agg(sum_or_zero("value").alias("total_purchase_value"))
 
 
@@ -103,7 +103,7 @@ def spend_by_user_product(lines: DataFrame, users: DataFrame, products: DataFram
     Products sharing a name are merged; lines whose product has no name are
     dropped.  Returns ``user_id, product_name, total_purchase_value``.
     """
-    valued = _valued_units(lines, users, products, ["product_name"])
+    valued = valued_units(lines, users, products, ["product_name"])
     return (
         valued.where(F.col("product_name").isNotNull())
         .groupBy("user_id", "product_name")

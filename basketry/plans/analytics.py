@@ -16,7 +16,7 @@ from basketry.operators import matrices, quality, ranking, spend, summaries
 
 # Valued lines in SQL: every line joined to each users row of its user and
 # to its product; value = quantity x price.
-_VALUED_SQL = """
+VALUED_LINES_SQL = """
 valued AS (
     SELECT l.user_id, l.purchase_id, l.product_id, l.quantity, p.product_name, p.price,
            l.quantity * p.price AS v
@@ -39,7 +39,7 @@ def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ENRICHED_LINES_SQL = f"""
-WITH {_VALUED_SQL}
+WITH {VALUED_LINES_SQL}
 SELECT user_id, purchase_id, product_id, quantity, product_name, price, v AS total_purchase_value
 FROM valued
 """
@@ -51,7 +51,7 @@ def spend_by_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SPEND_BY_USER_SQL = f"""
-WITH {_VALUED_SQL}
+WITH {VALUED_LINES_SQL}
 SELECT user_id, CAST(COALESCE(SUM(v), 0) AS BIGINT) AS total_purchase_value
 FROM valued GROUP BY user_id
 """
@@ -63,7 +63,7 @@ def spend_by_user_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SPEND_BY_USER_PRODUCT_SQL = f"""
-WITH {_VALUED_SQL}
+WITH {VALUED_LINES_SQL}
 SELECT user_id, product_name, CAST(COALESCE(SUM(v), 0) AS BIGINT) AS total_purchase_value
 FROM valued WHERE product_name IS NOT NULL GROUP BY user_id, product_name
 """
@@ -75,7 +75,7 @@ def platinum_customers(spark: SparkSession, folder: str, threshold: int = 10000)
 
 
 PLATINUM_CUSTOMERS_SQL = f"""
-WITH {_VALUED_SQL}
+WITH {VALUED_LINES_SQL}
 SELECT user_id, CAST(COALESCE(SUM(v), 0) AS BIGINT) AS total_purchase_value
 FROM valued GROUP BY user_id HAVING COALESCE(SUM(v), 0) >= 10000
 """
@@ -87,7 +87,7 @@ def product_big_spenders(spark: SparkSession, folder: str, threshold: int = 5000
 
 
 PRODUCT_BIG_SPENDERS_SQL = f"""
-WITH {_VALUED_SQL}
+WITH {VALUED_LINES_SQL}
 SELECT user_id, product_name, CAST(COALESCE(SUM(v), 0) AS BIGINT) AS total_purchase_value
 FROM valued WHERE product_name IS NOT NULL GROUP BY user_id, product_name
 HAVING COALESCE(SUM(v), 0) >= 5000
@@ -128,7 +128,7 @@ def top_spenders(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
 
 
 TOP_SPENDERS_SQL = f"""
-WITH {_VALUED_SQL},
+WITH {VALUED_LINES_SQL},
 s AS (SELECT user_id, CAST(COALESCE(SUM(v), 0) AS BIGINT) AS total_purchase_value FROM valued GROUP BY user_id),
 r AS (SELECT *, CAST(RANK() OVER (ORDER BY total_purchase_value DESC) AS BIGINT) AS rank FROM s)
 SELECT * FROM r WHERE rank <= 100
@@ -144,7 +144,7 @@ def top_spenders_per_product(spark: SparkSession, folder: str, k: int = 3) -> Da
 
 
 TOP_SPENDERS_PER_PRODUCT_SQL = f"""
-WITH {_VALUED_SQL},
+WITH {VALUED_LINES_SQL},
 s AS (SELECT product_name, user_id, CAST(COALESCE(SUM(v), 0) AS BIGINT) AS total_purchase_value
       FROM valued WHERE product_name IS NOT NULL GROUP BY product_name, user_id),
 r AS (SELECT *, CAST(RANK() OVER (PARTITION BY product_name ORDER BY total_purchase_value DESC) AS BIGINT) AS rank FROM s)

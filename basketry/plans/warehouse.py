@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry import tables
 from basketry.operators import spend
-from basketry.plans.analytics import _VALUED_SQL
+from basketry.plans.analytics import VALUED_LINES_SQL
 from basketry.session import run_folder
 from basketry.sinks import warehouse
 
@@ -47,7 +47,7 @@ def validate_platinum_load(spark: SparkSession, folder: str, load_date: dt.date
 
 
 VALIDATE_PLATINUM_LOAD_SQL = f"""
-WITH {_VALUED_SQL},
+WITH {VALUED_LINES_SQL},
 b AS (SELECT user_id, CAST(COALESCE(SUM(v), 0) AS DOUBLE) AS total_purchase_value, CURRENT_DATE AS timestamp
       FROM valued GROUP BY user_id HAVING COALESCE(SUM(v), 0) >= 10000)
 SELECT b.*, CASE
@@ -77,7 +77,7 @@ def platinum_status_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PLATINUM_STATUS_CHANGES_SQL = f"""
-WITH {_VALUED_SQL},
+WITH {VALUED_LINES_SQL},
 t AS (SELECT user_id, CAST(COALESCE(SUM(v), 0) AS BIGINT) AS current_value
       FROM valued GROUP BY user_id HAVING COALESCE(SUM(v), 0) >= 10000)
 SELECT COALESCE(t.user_id, p.user_id) AS user_id,
@@ -132,7 +132,7 @@ def load_product_big_spenders(
 
 
 LOAD_PRODUCT_BIG_SPENDERS_SQL = f"""
-WITH {_VALUED_SQL}
+WITH {VALUED_LINES_SQL}
 SELECT user_id, product_name, CAST(COALESCE(SUM(v), 0) AS DOUBLE) AS total_purchase_value, CURRENT_DATE AS timestamp
 FROM valued WHERE product_name IS NOT NULL AND length(product_name) <= 200
 GROUP BY user_id, product_name HAVING COALESCE(SUM(v), 0) >= 5000

@@ -56,23 +56,22 @@ def _baskets(folder):
 
 
 def _apriori(basket_sets, min_count):
+    """Level-wise brute force: count every k-subset of every basket whose
+    (k-1)-subsets are all frequent."""
     frequent = {}
-    level = [frozenset([i]) for i in {i for b in basket_sets for i in b}]
-    while level:
+    kept = {frozenset([i]): n for i, n in Counter(i for b in basket_sets for i in b).items() if n >= min_count}
+    size = 1
+    while kept:
+        frequent.update(kept)
+        size += 1
         counts = Counter()
         for b in basket_sets:
-            for cand in level:
-                if cand <= b:
+            items = sorted(i for i in b if frozenset([i]) in frequent)
+            for combo in itertools.combinations(items, size):
+                cand = frozenset(combo)
+                if all(frozenset(sub) in kept for sub in itertools.combinations(combo, size - 1)):
                     counts[cand] += 1
         kept = {c: n for c, n in counts.items() if n >= min_count}
-        frequent.update(kept)
-        keys = list(kept)
-        nxt = set()
-        for a, b in itertools.combinations(keys, 2):
-            u = a | b
-            if len(u) == len(a) + 1 and all(frozenset(s) in kept for s in itertools.combinations(u, len(a))):
-                nxt.add(u)
-        level = list(nxt)
     return frequent
 
 
