@@ -238,18 +238,24 @@ def start_daily_revenue_late_cutoff(
         day = utc_day("purchased_at")
         cutoff = utc_day_end_micros("purchased_at") + F.lit(lateness_hours * 3600 * 1_000_000)
         on_time = F.unix_micros(F.col("received_at")) < cutoff
-        return dated.groupBy(day.alias("day")).agg(
+        parts = dated.groupBy(day.alias("day")).agg(
             F.count(F.when(on_time, True)).alias("lines"),
             F.sum(F.when(on_time, F.col("quantity"))).alias("units"),
             F.sum(F.when(on_time, line_value())).alias("revenue"),
             F.count(F.when(~on_time, True)).alias("late_lines"),
         )
+        clock = batch.agg(F.max("received_at").alias("arrived_until"))
+        return {"parts": parts, "clock": clock}
 
     return changelog.start(lines, sink, checkpoint, "append", transform=per_batch, **kw)
 
 
+CLOCK_SCHEMA = T.StructType([T.StructField("arrived_until", T.TimestampType())])
+
+
 def daily_revenue_late_cutoff_result(spark: SparkSession, sink: str) -> DataFrame:
-    return changelog.read_all(spark, sink, REVENUE_PARTS).groupBy("day").agg(
+    """``day, lines, units, revenue, late_lines`` over every batch so far."""
+    return changelog.read_all(spark, f"{sink}/parts", REVENUE_PARTS).groupBy("day").agg(
         F.sum("lines").alias("lines"),
         sum_or_zero("units").alias("units"),
         sum_or_zero("revenue").alias("revenue"),
@@ -257,6 +263,19 @@ def daily_revenue_late_cutoff_result(spark: SparkSession, sink: str) -> DataFram
     )
 
 
+def daily_revenue_closed_days(spark: SparkSession, sink: str, lateness_hours: int = 24) -> DataFrame:
+    """The result rows of days whose cutoff the arrival clock has passed.
+
+    Their lines, units and revenue are final; only ``late_lines`` can still grow.
+    """
+    clock = changelog.read_all(spark, f"{sink}/clock", CLOCK_SCHEMA).agg(F.max("arrived_until").alias("t")).first()["t"]
+    result = daily_revenue_late_cutoff_result(spark, sink)
+    if clock is None:
+        return result.limit(0)
+    cutoff_us = (F.unix_date(F.col("day")).cast("bigint") + 1) * F.lit(86_400_000_000) + F.lit(lateness_hours * 3_600_000_000)
+    return result.where(cutoff_us <= F.unix_micros(F.lit(clock).cast("timestamp")))
+
+
 # --- page ingest -----------------------------------------------------------
 
 INGEST_SCHEMA = T.StructType([T.StructField("payload_id", T.LongType())] + list(schemas.TRANSACTIONS.fields))

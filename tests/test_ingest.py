@@ -170,3 +170,19 @@ def test_read_csv_binds_by_header(spark, tmp_path):
         f.write("quantity,product_id,user_id,purchase_id\n5.0,10,1,100\n,11,2,101\n")
     got = sorted(rows_of(lake.read_csv(spark, target, schemas.TRANSACTIONS)), key=str)
     assert got == sorted([(1, 100, 10, 5), (2, 101, 11, None)], key=str)
+
+
+def test_fetch_payloads_reads_file_urls_and_fails_on_missing(spark, tmp_path):
+    # Made-up page bodies written as local files and fetched through file URLs.
+    bodies = ['[{"user_id": 1}]', "[]", "<html>é</html>\r\n"]
+    urls = []
+    for i, body in enumerate(bodies):
+        path = tmp_path / f"p{i}.json"
+        path.write_bytes(body.encode("utf-8"))
+        urls.append(("file://" + str(path),))
+    table = spark.createDataFrame(urls + [urls[0]], "url string")
+    got = sorted(rows_of(payloads.fetch_payloads(table)))
+    assert got == sorted([(u[0], b) for u, b in zip(urls, bodies)] + [(urls[0][0], bodies[0])])
+    missing = spark.createDataFrame([("file://" + str(tmp_path / "nope.json"),)], "url string")
+    with pytest.raises(Exception):
+        payloads.fetch_payloads(missing).collect()
