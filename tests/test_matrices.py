@@ -74,3 +74,15 @@ def test_wide_refuses_too_many_columns(spark):
     lines = spark.createDataFrame([(1, 1, i, 1) for i in range(12)], "purchase_id long, user_id long, product_id long, quantity long")
     with pytest.raises(ValueError):
         matrices.collect_domain(matrices.basket_line_counts(lines), limit=10)
+
+
+def test_pivot_helpers(spark):
+    df = spark.createDataFrame(
+        [(1, 10, 2), (1, 10, 4), (1, 11, 1), (2, 11, None), (None, 10, 5), (3, None, 5)], "k long, c long, v long"
+    )
+    mean = matrices.pivot_mean(df, "k", "c", "v", [10, 11])
+    assert sorted(rows_of(mean)) == [(1, 3.0, 1.0), (2, None, None)]
+    total = matrices.pivot_sum(df, "k", "c", "v", [10, 11])
+    filled = matrices.fill_cells(total, "k")
+    assert sorted(rows_of(filled)) == [(1, 6, 1), (2, 0, 0)]
+    assert matrices.suffix_columns(filled, "k").columns == ["k", "10_product_id", "11_product_id"]
