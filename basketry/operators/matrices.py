@@ -116,8 +116,12 @@ def widen(
     if domain is None:
         domain = collect_domain(cells, column)
     domain = list(domain)
+    # Partition the narrow cells by key, so both phases of the pivot run in
+    # place and the wide per-key buffers are never shuffled.
     if ordered:
         cells = cells.repartitionByRange(F.col(key).asc_nulls_first())
+    else:
+        cells = cells.repartition(F.col(key))
     wide = cells.groupBy(key).pivot(column, domain).agg(F.sum(value))
     wide = wide.na.fill(fill, subset=[c for c in wide.columns if c != key])
     wide = wide.toDF(key, *[f"{v}{suffix}" for v in domain])

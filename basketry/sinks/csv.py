@@ -9,7 +9,12 @@ contents through Spark's commit protocol.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -29,3 +34,73 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+
+
+def write_wide_csv(
+    cells: DataFrame,
+    path: str,
+    key: str,
+    column: str,
+    value: str,
+    domain: Sequence[int],
+    suffix: str = "_product_id",
+    fill: int = 0,
+    cells_per_chunk: int = 2_000_000,
+) -> None:
+    """Write long integer cells as a wide CSV matrix, rows ascending by key.
+
+    The file layout equals writing the pivoted matrix with :func:`write_csv`:
+    a header ``<key>,<id><suffix>,...`` and one line per key with ``fill``
+    where a cell is missing.  The wide rows are never materialised as a
+    DataFrame: the narrow cells are range-partitioned by key, sorted within
+    each partition, and every task renders its own keys' lines as CSV text
+    (numpy fills a dense block of at most ``cells_per_chunk`` cells at a
+    time), starting its part file with the header, so each part file reads
+    back on its own.
+    """
+    dom = np.asarray(list(domain), dtype=np.int64)
+    header = ",".join([key] + [f"{v}{suffix}" for v in dom.tolist()])
+    rows_per_chunk = max(1, cells_per_chunk // max(1, len(dom)))
+
+    def render(frame: pd.DataFrame):
+        keys, row_idx = np.unique(frame[key].to_numpy(dtype=np.int64), return_inverse=True)
+        col_idx = np.searchsorted(dom, frame[column].to_numpy(dtype=np.int64))
+        vals = frame[value].to_numpy(dtype=np.int64)
+        for start in range(0, len(keys), rows_per_chunk):
+            stop = min(len(keys), start + rows_per_chunk)
+            block = np.full((stop - start, len(dom) + 1), fill, dtype=np.int64)
+            block[:, 0] = keys[start:stop]
+            inside = (row_idx >= start) & (row_idx < stop)
+            block[row_idx[inside] - start, col_idx[inside] + 1] = vals[inside]
+            text = pd.DataFrame(block).to_csv(header=False, index=False, lineterminator="\n")
+            yield text[:-1]
+
+    def lines(batches):
+        started = False
+        carry = None
+        for batch in batches:
+            if carry is not None and len(carry):
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            last = batch[key].iloc[-1]
+            tail = batch[key].to_numpy() == last
+            carry, done = batch[tail], batch[~tail]
+            if len(done):
+                chunks = list(render(done))
+                if not started:
+                    chunks.insert(0, header)
+                    started = True
+                yield pd.DataFrame({"value": chunks})
+        if carry is not None and len(carry):
+            chunks = list(render(carry))
+            if not started:
+                chunks.insert(0, header)
+            yield pd.DataFrame({"value": chunks})
+
+    ordered = (
+        cells.select(key, column, value)
+        .repartitionByRange(F.col(key).asc())
+        .sortWithinPartitions(F.col(key).asc())
+    )
+    ordered.mapInPandas(lines, "value string").write.mode("overwrite").text(path)

@@ -86,3 +86,40 @@ def test_pivot_helpers(spark):
     filled = matrices.fill_cells(total, "k")
     assert sorted(rows_of(filled)) == [(1, 6, 1), (2, 0, 0)]
     assert matrices.suffix_columns(filled, "k").columns == ["k", "10_product_id", "11_product_id"]
+
+
+def test_wide_csv_export_reads_back_as_the_pivot(spark, data_dir, tmp_path):
+    from pyspark.sql import types as T
+
+    from basketry import tables
+    from basketry.sinks.csv import write_csv, write_wide_csv
+
+    lines = tables.purchase_lines(spark, os.path.join(data_dir, "odd"))
+    cells = matrices.user_product_quantities(lines)
+    domain = matrices.collect_domain(cells)
+    target = str(tmp_path / "wide")
+    write_wide_csv(cells, target, "user_id", "product_id", "quantity", domain, cells_per_chunk=5000)
+    wide = matrices.widen(cells, "user_id", "quantity", domain)
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in wide.columns])
+    back = spark.read.options(header="true", enforceSchema="false").schema(schema).csv(target)
+    assert back.columns == wide.columns
+    assert sorted(rows_of(back)) == sorted(rows_of(wide))
+    reference = str(tmp_path / "pivot")
+    write_csv(matrices.widen(cells, "user_id", "quantity", domain, ordered=True), reference, single_file=True)
+    import glob
+
+    def text(folder):
+        parts = sorted(glob.glob(os.path.join(folder, "part-*")))
+        body = []
+        for p in parts:
+            with open(p, encoding="utf-8") as f:
+                got = f.read().splitlines()
+            if got:
+                body.append(got[0])
+                body += got[1:]
+        return body
+
+    mine = text(target)
+    theirs = text(reference)
+    assert mine[0] == theirs[0]
+    assert [line for line in mine if line != mine[0]] == theirs[1:]
