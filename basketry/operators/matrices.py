@@ -21,6 +21,9 @@ from basketry.functions import sum_or_zero
 # Most product columns a wide matrix may have; wider catalogues use the long layout.
 WIDE_COLUMN_LIMIT = 20_000
 
+# Dense cells a single task builds when the wide layout is produced.
+WIDE_CELLS_PER_TASK = 20_000_000
+
 COLUMN_SUFFIX = "_product_id"
 
 
@@ -91,6 +94,19 @@ def collect_domain(cells: DataFrame, column: str = "product_id", limit: int = WI
     return values
 
 
+def wide_partitions(cells: DataFrame, key: str, width: int) -> int:
+    """Tasks for building ``width``-column rows from ``cells``.
+
+    The narrow cells look small to adaptive execution, which would merge
+    their partitions; the wide output is keys x width cells, so the count
+    is sized from that and passed explicitly, which adaptive execution keeps.
+    """
+    spark = cells.sparkSession
+    keys = cells.select(key).distinct().count()
+    floor = spark.sparkContext.defaultParallelism
+    return max(1, floor, -(-keys * max(1, width) // WIDE_CELLS_PER_TASK))
+
+
 def widen(
     cells: DataFrame,
     key: str,
@@ -118,10 +134,11 @@ def widen(
     domain = list(domain)
     # Partition the narrow cells by key, so both phases of the pivot run in
     # place and the wide per-key buffers are never shuffled.
+    parts = wide_partitions(cells, key, len(domain))
     if ordered:
-        cells = cells.repartitionByRange(F.col(key).asc_nulls_first())
+        cells = cells.repartitionByRange(parts, F.col(key).asc_nulls_first())
     else:
-        cells = cells.repartition(F.col(key))
+        cells = cells.repartition(parts, F.col(key))
     wide = cells.groupBy(key).pivot(column, domain).agg(F.sum(value))
     wide = wide.na.fill(fill, subset=[c for c in wide.columns if c != key])
     wide = wide.toDF(key, *[f"{v}{suffix}" for v in domain])

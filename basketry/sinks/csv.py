@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.matrices import wide_partitions
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -61,6 +63,7 @@ def write_wide_csv(
     dom = np.asarray(list(domain), dtype=np.int64)
     header = ",".join([key] + [f"{v}{suffix}" for v in dom.tolist()])
     rows_per_chunk = max(1, cells_per_chunk // max(1, len(dom)))
+    line_format = ",".join(["%d"] * (len(dom) + 1))
 
     def render(frame: pd.DataFrame):
         keys, row_idx = np.unique(frame[key].to_numpy(dtype=np.int64), return_inverse=True)
@@ -72,8 +75,7 @@ def write_wide_csv(
             block[:, 0] = keys[start:stop]
             inside = (row_idx >= start) & (row_idx < stop)
             block[row_idx[inside] - start, col_idx[inside] + 1] = vals[inside]
-            text = pd.DataFrame(block).to_csv(header=False, index=False, lineterminator="\n")
-            yield text[:-1]
+            yield "\n".join(line_format % tuple(row) for row in block.tolist())
 
     def lines(batches):
         started = False
@@ -98,9 +100,10 @@ def write_wide_csv(
                 chunks.insert(0, header)
             yield pd.DataFrame({"value": chunks})
 
+    parts = wide_partitions(cells, key, len(dom))
     ordered = (
         cells.select(key, column, value)
-        .repartitionByRange(F.col(key).asc())
+        .repartitionByRange(parts, F.col(key).asc())
         .sortWithinPartitions(F.col(key).asc())
     )
     ordered.mapInPandas(lines, "value string").write.mode("overwrite").text(path)
