@@ -21,8 +21,11 @@ from basketry.functions import sum_or_zero
 # Most product columns a wide matrix may have; wider catalogues use the long layout.
 WIDE_COLUMN_LIMIT = 20_000
 
-# Dense cells a single task builds when the wide layout is produced.
-WIDE_CELLS_PER_TASK = 20_000_000
+# Dense cells a single task builds when the wide layout is produced.  Wide
+# rows carry a large fixed cost per task (measured: 256 tasks took 15x as
+# long as 8 for the same matrix), so tasks are made large; the pivot's
+# aggregate spills to disk when a task's buffers outgrow its memory.
+WIDE_CELLS_PER_TASK = 200_000_000
 
 COLUMN_SUFFIX = "_product_id"
 
