@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions import line_value, sum_or_zero
+from basketry.functions import line_value, sum_or_zero, utc_day
 from basketry.operators.relational import BROADCAST_ROW_LIMIT, at_least, broadcast_if_small
 
 
@@ -155,3 +155,19 @@ def spend_by_product_name(lines: DataFrame, products: DataFrame) -> DataFrame:
             F.sum("revenue").alias("revenue"),
         )
     )
+
+
+def spend_by_user_day(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """Spend per user and UTC purchase day: ``user_id, day, total_purchase_value``.
+
+    Valued as :func:`spend_by_user` (each users row of the user counts the
+    line once); lines without a purchase time are left out.  The daily
+    series shows how a customer approaches the platinum threshold.
+    """
+    dated = lines.where(F.col("purchased_at").isNotNull())
+    prices = broadcast_if_small(products.where(F.col("product_id").isNotNull()).select("product_id", "price"))
+    copies = broadcast_if_small(user_copies(users))
+    valued = dated.join(prices, "product_id").join(copies, "user_id")
+    return valued.groupBy("user_id", utc_day("purchased_at").alias("day")).agg(
+        sum_or_zero(line_value() * F.col("copies")).alias("total_purchase_value")
+    )

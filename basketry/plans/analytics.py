@@ -69,6 +69,22 @@ FROM valued WHERE product_name IS NOT NULL GROUP BY user_id, product_name
 """
 
 
+def spend_by_user_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per user and UTC purchase day at current prices."""
+    return spend.spend_by_user_day(*_spend_inputs(spark, folder))
+
+
+SPEND_BY_USER_DAY_SQL = """
+SELECT l.user_id, CAST(timezone('UTC', l.purchased_at) AS DATE) AS day,
+       CAST(COALESCE(SUM(l.quantity * p.price), 0) AS BIGINT) AS total_purchase_value
+FROM purchase_lines l
+JOIN users u ON l.user_id = u.user_id
+JOIN products p ON l.product_id = p.product_id
+WHERE l.purchased_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def platinum_customers(spark: SparkSession, folder: str, threshold: int = 10000) -> DataFrame:
     """Users whose spend at current prices reaches the platinum threshold."""
     return spend.platinum_customers(*_spend_inputs(spark, folder), threshold=threshold)

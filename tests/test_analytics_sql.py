@@ -9,6 +9,7 @@ CASES = [
     (analytics.enriched_lines, analytics.ENRICHED_LINES_SQL),
     (analytics.spend_by_user, analytics.SPEND_BY_USER_SQL),
     (analytics.spend_by_user_product, analytics.SPEND_BY_USER_PRODUCT_SQL),
+    (analytics.spend_by_user_day, analytics.SPEND_BY_USER_DAY_SQL),
     (analytics.platinum_customers, analytics.PLATINUM_CUSTOMERS_SQL),
     (analytics.product_big_spenders, analytics.PRODUCT_BIG_SPENDERS_SQL),
     (analytics.spend_by_product, analytics.SPEND_BY_PRODUCT_SQL),
