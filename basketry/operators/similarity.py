@@ -27,7 +27,15 @@ def item_similarity(lines: DataFrame, k: int = 10, chunk: int = PAIR_CHUNK) -> D
     norms = cells.groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("quantity")).alias("norm2"))
     nonzero = cells.where(F.col("quantity") != 0)
     pairs = item_pairs(nonzero, "user_id", "product_id", weight="quantity", chunk=chunk)
-    dots = pairs.groupBy("item_a", "item_b").agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("dot"))
+    # The pairs of one join task come from one user and are all distinct, so
+    # a map-side partial aggregate would not shrink them: shuffle the pairs
+    # once by the pair itself (which also spreads a best-seller's partners)
+    # and add them up in place.
+    dots = (
+        pairs.repartition("item_a", "item_b")
+        .groupBy("item_a", "item_b")
+        .agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("dot"))
+    )
     na = norms.select(F.col("product_id").alias("item_a"), F.col("norm2").alias("na"))
     nb = norms.select(F.col("product_id").alias("item_b"), F.col("norm2").alias("nb"))
     scored = (
