@@ -148,14 +148,22 @@ def widen(
     return wide.sortWithinPartitions(F.col(key).asc_nulls_first()) if ordered else wide
 
 
-def basket_matrix(lines: DataFrame, domain: Sequence[int] | None = None) -> DataFrame:
-    """Wide purchase-by-product matrix of line counts, keyed by purchase_id."""
-    return widen(basket_line_counts(lines), "purchase_id", "line_count", domain)
+def basket_matrix(lines: DataFrame, domain: Sequence[int] | None = None, layout: str = "wide") -> DataFrame:
+    """Purchase-by-product matrix of line counts, keyed by purchase_id.
+
+    ``layout="long"`` returns the non-empty cells instead of one column per product.
+    """
+    cells = basket_line_counts(lines)
+    return cells if layout == "long" else widen(cells, "purchase_id", "line_count", domain)
 
 
-def user_product_matrix(lines: DataFrame, domain: Sequence[int] | None = None) -> DataFrame:
-    """Wide user-by-product matrix of summed quantities, keyed by user_id."""
-    return widen(user_product_quantities(lines), "user_id", "quantity", domain)
+def user_product_matrix(lines: DataFrame, domain: Sequence[int] | None = None, layout: str = "wide") -> DataFrame:
+    """User-by-product matrix of summed quantities, keyed by user_id.
+
+    ``layout="long"`` returns the non-empty cells instead of one column per product.
+    """
+    cells = user_product_quantities(lines)
+    return cells if layout == "long" else widen(cells, "user_id", "quantity", domain)
 
 
 def matrix_values(matrix: DataFrame, key: str) -> DataFrame:

@@ -123,3 +123,10 @@ def test_wide_csv_export_reads_back_as_the_pivot(spark, data_dir, tmp_path):
     theirs = text(reference)
     assert mine[0] == theirs[0]
     assert [line for line in mine if line != mine[0]] == theirs[1:]
+
+
+def test_long_layout_option(spark):
+    lines = spark.createDataFrame([(1, 5, 10, 2), (1, 5, 10, 3)], "purchase_id long, user_id long, product_id long, quantity long")
+    assert rows_of(matrices.basket_matrix(lines, layout="long")) == [(1, 10, 2)]
+    assert rows_of(matrices.user_product_matrix(lines, layout="long")) == [(5, 10, 5)]
+    assert rows_of(matrices.user_product_matrix(lines, domain=[10, 11])) == [(5, 5, 0)]
