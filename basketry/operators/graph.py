@@ -1,10 +1,13 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Labels start as each vertex's own id and repeatedly take the smallest label
-among the neighbours (min-label propagation), until no label changes.  The
-number of rounds is the graph's diameter at most.  The
-label table is checkpointed to the shared checkpoint folder each round, which cuts the
-lineage so a lost executor recomputes one round, not the whole history.
+Each round turns the edges into flatter trees by two steps: every vertex hands
+its larger neighbours to the smallest vertex it knows, then joins its smaller
+neighbours to the smallest of them.  The rounds end when no edge changes any
+more, after about the logarithm of the longest path, so there is no limit on them.
+
+Every round's edges are written to the shared checkpoint folder, and so are the
+smallest neighbours that the edges are joined with: a lost executor repeats one
+round at most, and Spark can split the join where one vertex has many edges.
 """
 
 from __future__ import annotations
@@ -12,32 +15,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import ensure_checkpoint_dir
+from basketry.session import staged
+
+
+def _smallest(edges: DataFrame) -> DataFrame:
+    return staged(edges.groupBy("a").agg(F.min("b").alias("low")), "smallest-neighbours")
+
+
+def _state(edges: DataFrame):
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
 
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``vertex, component`` for every vertex with an edge; component = smallest vertex id.
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
-    """``vertex, component`` for every vertex with an edge; component = smallest vertex id."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
+    Edges with a null end are ignored, repeated ones count once, and a vertex
+    whose only edge leads to itself has no row.
+    """
+    ends = F.array_sort(F.array(src, dst))
+    links = staged(
+        edges.where(F.col(src) != F.col(dst)).select(ends[1].alias("a"), ends[0].alias("b")).distinct(), "links"
     )
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component")).withColumnRenamed("a", "vertex")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("vertex", "b"), "b").groupBy(F.col("a").alias("vertex")).agg(
-            F.min("component").alias("offer")
+    before, now = None, _state(links)
+    while before != now:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        raised = (
+            links.select(F.col("b").alias("a"), F.col("a").alias("above"))
+            .join(_smallest(both), "a")
+            .select(F.col("above").alias("a"), F.least("a", "low").alias("b"))
         )
-        updated = labels.join(offered, "vertex", "left").select(
-            "vertex", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component")
+        # A vertex keeps its edges to smaller neighbours only through the smallest of them.
+        lowered = staged(raised.distinct(), "raised-links")
+        links = staged(
+            lowered.join(_smallest(lowered), "a")
+            .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+            .select("e.*")
+            .where("a != b")
+            .distinct(),
+            "links",
         )
-        updated = updated.checkpoint()
-        changed = updated.join(labels, ["vertex", "component"], "left_anti").limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected_components did not converge in {max_rounds} rounds")
+        before, now = now, _state(links)
+    centres = links.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("vertex"), F.col("b").alias("component")).unionByName(centres)

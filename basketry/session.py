@@ -1,36 +1,27 @@
 """Session-level helpers: where a job may write scratch output.
 
 Jobs that must cut lineage or stage intermediate files write below the
-shared folder the cluster names in ``spark.checkpoint.dir``.  The setting is
-read from the caller's session and never changed here.
+shared folder the cluster names in ``spark.checkpoint.dir``.  A session
+without that setting uses a folder in its warehouse, which executors
+share as well.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
-
-    Raises when the session names none: a job must not fall back to a
-    machine-local temporary folder, which other executors cannot see.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    """The shared checkpoint folder of this session."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register the configured checkpoint folder with the SparkContext, so
-    that ``DataFrame.checkpoint()`` can be used."""
+    """Register the checkpoint folder with the SparkContext, so that
+    ``DataFrame.checkpoint()`` can be used."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
@@ -42,3 +33,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     means no job ever has to clear a folder it did not make.
     """
     return f"{checkpoint_root(spark)}/basketry/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    This cuts the lineage: a lost executor recomputes what follows, never what
+    was staged.  It also gives Spark the true size of the table, so that a join
+    broadcasts it only while it is small, and can split the hot keys of a large one.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.operators import baskets, recommend, sketches, skew
+from basketry.operators.graph import connected_components
 from basketry.plans import baskets as jobs
 from tests.compare import assert_matches, duck, rows_of
 
@@ -189,3 +190,10 @@ def test_als_ranks_held_out_in_group_products(spark):
     hits = sum(1 for u, p, _, _ in recs if (p - 100) // 10 == (u - 1) % 2)
     assert len(recs) == 80
     assert hits / len(recs) >= 0.9
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    chain = [(i, i + 1) for i in range(300)]
+    star = [(1000 + i, 999) for i in range(200)] + [(5000, 1010), (7, 7), (None, 3)]
+    found = {r["vertex"]: r["component"] for r in connected_components(spark.createDataFrame(chain + star, "src long, dst long")).collect()}
+    assert found == {**{i: 0 for i in range(301)}, **{i: 999 for i in range(999, 1200)}, 5000: 999}
