@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.hashing import SpanHasher, blocks, mix, winnow, word_spans
+from basketry.llm.tables import row_number
 from basketry.session import staged
 
 SPAN = 13
@@ -89,7 +90,7 @@ def _fingerprint_rows(span: int, lengths: list[int] | None):
 
 def _fingerprints(texts: DataFrame, id_col: str, text_col: str, span: int, lengths: list[int] | None) -> DataFrame:
     rows = texts.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
+        row_number().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
     )
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
@@ -105,7 +106,7 @@ def find_contamination(
     text: str = "text",
     span: int = SPAN,
 ) -> DataFrame:
-    """One row for each document: ``<doc_id>, n_words, n_hit, item_ids``.
+    """One row for each document: ``row, <doc_id>, n_words, n_hit, item_ids``.
 
     ``n_hit`` counts the document's words inside any window of any item;
     ``item_ids`` lists the items those windows come from, as sorted strings.
@@ -153,6 +154,7 @@ def find_contamination(
         .join(covered, "row", "left")
         .join(sources, "row", "left")
         .select(
+            "row",
             doc_id,
             "n_words",
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.tables import row_number
 from basketry.session import staged
 
 
@@ -41,13 +42,13 @@ class DigestIndex:
         self.spark = spark
 
     def add(self, documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-        """Add a batch; ``id, keep_id, group_size, kept, digest`` for each of its rows.
+        """Add a batch; ``row, id, keep_id, group_size, kept, digest`` for each of its rows.
 
         ``group_size`` counts the batch's rows with this text.
         """
         rows = staged(
             documents.select(
-                F.monotonically_increasing_id().alias("row"),
+                row_number().alias("row"),
                 F.col(doc_id).alias("id"),
                 F.unhex(F.sha2(normalised(F.col(text)), 256)).alias("digest"),
             ),
@@ -67,5 +68,5 @@ class DigestIndex:
             .write.insertInto(self.name)
         )
         return rows.join(answer, "digest").select(
-            "id", "keep_id", "group_size", F.expr("row <=> keep_row").alias("kept"), "digest"
+            "row", "id", "keep_id", "group_size", F.expr("row <=> keep_row").alias("kept"), "digest"
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination, exact_dedup, simhash
+from basketry.llm import byte_bpe, decontamination, exact_dedup, language, quality, simhash
 from basketry.llm.tables import read_documents
 from basketry.session import run_folder
 
@@ -38,3 +38,44 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_documents(spark, folder)).select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    ranks = byte_bpe.read_ranks()
+    texts = read_documents(spark, folder).select("doc_id", "text")
+    encoded = byte_bpe.encode(texts, ranks).drop("text")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def held_out(doc_id: str = "doc_id"):
+    """A fixed quarter of the documents that no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    documents = read_documents(spark, folder)
+    model = language.fit(documents.where(~held_out()), "lang")
+    return language.predict(documents, model).select(
+        "doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "ambiguous"
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, learned from three quarters of the labelled ones."""
+    documents = read_documents(spark, folder)
+    labels = read_documents(spark, folder, "labels").where(~held_out())
+    model = quality.fit(documents, labels, "quality")
+    return quality.score(documents, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.GOOD).cast("int").alias("predicted"),
+    )

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from basketry.operators.graph import connected_components
+from basketry.llm.tables import row_number
 from basketry.session import staged
 
 SHINGLE_WORDS = 3
@@ -58,16 +59,16 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
-    """``id, fingerprint`` (as a signed number) for each document."""
+    """``row, id, fingerprint`` (as a signed number) for each document."""
 
     def run(batches):
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "").cast(pa.large_binary())
             prints = np.array([fingerprint(t.as_py(), words) for t in texts], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(prints.view(np.int64))], names=["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), pa.array(prints.view(np.int64))], names=["row", "id", "fingerprint"])
 
-    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
+    rows = documents.select(row_number().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    return rows.mapInArrow(run, f"row long, id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
 
 
 def syndrome(words: np.ndarray) -> np.ndarray:
@@ -152,7 +153,7 @@ def near_links(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
-    """``id, fingerprint, component_id`` for each document.
+    """``row, id, fingerprint, component_id`` for each document.
 
     Documents whose fingerprints differ in two bits at most are linked;
     ``component_id`` is the smallest id that links lead to.
@@ -166,4 +167,4 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     members = staged(members, "members")
     lowest = staged(members.groupBy("component").agg(F.min("low").alias("component_id")), "components")
     named = staged(members.join(lowest, "component").select("fingerprint", "component_id"), "named-fingerprints")
-    return rows.join(named, "fingerprint").select("id", "fingerprint", "component_id")
+    return rows.join(named, "fingerprint").select("row", "id", "fingerprint", "component_id")

@@ -1,9 +1,24 @@
-"""Reading the text tables of a folder."""
+"""Reading text tables, and telling their rows apart.
+
+Ids may repeat or be null, so operators number the rows.  The numbers are the same
+each time a table is read from its files; stage a computed table first.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def row_number():
+    return F.monotonically_increasing_id()
+
+
+def without_rows(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``documents`` without the rows whose numbers are in column ``row`` of ``dropped``."""
+    numbered = documents.withColumn("_row", row_number())
+    return numbered.join(dropped.select(F.col("row").alias("_row")), "_row", "left_anti").drop("_row").select(documents.columns)

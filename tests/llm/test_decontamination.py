@@ -39,11 +39,11 @@ def test_matches_word_by_word_comparison(spark):
         spark.createDataFrame([(a, b, 1) for a, b in docs], "doc_id long, text string, length int"),
         spark.createDataFrame([(a, b, 1) for a, b in items], "item_id long, text string, row int"),
     ).collect()
-    assert sorted(map(tuple, got)) == sorted((i, *expected(t, items)) for i, t in docs)
+    assert sorted(tuple(r)[1:] for r in got) == sorted((i, *expected(t, items)) for i, t in docs)
 
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
-    assert [tuple(r) for r in find_contamination(docs, none).collect()] == [(1, 2, 0, [])]
+    assert [tuple(r)[1:] for r in find_contamination(docs, none).collect()] == [(1, 2, 0, [])]
     assert find_contamination(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
