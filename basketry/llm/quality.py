@@ -102,7 +102,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str, key: str = "doc_id"
 
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
     rows = (
-        texts.repartitionByRange(1, F.xxhash64("key"))
+        texts.repartition(1)
         .sortWithinPartitions(F.xxhash64("key"), "text")
         .select("text", "label")
         .mapInArrow(learn, "number long, weight double")
