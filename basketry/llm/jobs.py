@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, decontamination, exact_dedup, language, quality, simhash
+from basketry.llm import byte_bpe, decontamination, exact_dedup, language, licences, personal_data, quality, secrets, simhash
 from basketry.llm.tables import read_documents
 from basketry.session import run_folder
 
@@ -79,3 +79,40 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= quality.GOOD).cast("int").alias("predicted"),
     )
+
+
+def _joined(spans):
+    """``kind:start:end`` of each span."""
+    return F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+
+
+def _span_columns(found: DataFrame, base: list[str]) -> DataFrame:
+    """Counts and a digest of the spans of the ``base`` kinds, and all spans as text."""
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base
+    ]
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *counts,
+        F.sha2(_joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        _joined(F.col("spans")).alias("spans"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and other credentials."""
+    return _span_columns(secrets.find_secrets(read_documents(spark, folder)), ["assign", "access", "hex"])
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or contains."""
+    found = licences.find_licences(read_documents(spark, folder))
+    return found.select(F.col("id").alias("doc_id"), "licences", "sentences")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds addresses, card numbers and phone numbers."""
+    found = personal_data.find_personal_data(read_documents(spark, folder))
+    return _span_columns(found, personal_data.KINDS)
