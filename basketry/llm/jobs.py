@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, decontamination, exact_dedup, language, licences, personal_data, quality, secrets, simhash
+from basketry.llm import byte_bpe, decontamination, exact_dedup, language, licences, personal_data, quality, repeats, secrets, simhash
 from basketry.llm.tables import read_documents
 from basketry.session import run_folder
 
@@ -90,12 +90,13 @@ def _joined(spans):
 
 def _span_columns(found: DataFrame, base: list[str]) -> DataFrame:
     """Counts and a digest of the spans of the ``base`` kinds, and all spans as text."""
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base
-    ]
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         F.col("id").alias("doc_id"),
-        *counts,
+        *map(count, base),
         F.sha2(_joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         _joined(F.col("spans")).alias("spans"),
     )
@@ -116,3 +117,10 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds addresses, card numbers and phone numbers."""
     found = personal_data.find_personal_data(read_documents(spark, folder))
     return _span_columns(found, personal_data.KINDS)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere too."""
+    return repeats.remove_repeats(read_documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
