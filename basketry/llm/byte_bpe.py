@@ -21,15 +21,15 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from basketry.llm.hashing import blocks
-
 #: Where a text is cut before any merge: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DECODED_AT_ONCE = 4096
+ROWS_AT_ONCE = 256
 NEVER = float("inf")
 
 
@@ -41,10 +41,10 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Encodes pieces; keeps about ``max_states`` states and as many pieces' results."""
+    """Encodes pieces; keeps ``max_states`` states and ``max_pieces`` results at most."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 150_000):
-        self.ranks, self.max_states = ranks, max_states
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000, max_pieces: int = 150_000):
+        self.ranks, self.max_states, self.max_pieces = ranks, max_states, max_pieces
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.trie: list[dict[int, int]] = [{}]
         self.ends: dict[int, int] = {}
@@ -62,11 +62,15 @@ class Transducer:
 
     def forget(self) -> None:
         self.pieces: dict[str, array] = {}
+        self.older: dict[str, array] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.numbers = {((0, -1, ()),): 0}
-        self.states = [((0, -1, ()),)]
-        self.tails: list[tuple[int, ...]] = [()]
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        start = (0, -1, ())
+        self.ways = {start: start}
+        self.numbers = {(start,): 0}
+        self.states = [(start,)]
+        #: By state and byte: the next state, or its complement if the step emits tokens.
+        self.steps: dict[int, int] = {}
+        self.emitted: dict[int, tuple[int, ...]] = {}
 
     def merged(self, piece: bytes, until: int = 1) -> list[bytes]:
         """Merge the neighbours of lowest rank until so many parts are left."""
@@ -91,51 +95,66 @@ class Transducer:
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether two tokens next to each other are the encoding of their bytes.
 
-        They are not if some merge across the border comes before the merges that
-        use up its two parts; of equal merges the leftmost comes first.
+        They are not if a merge across the border comes before the merges that use
+        up the parts there; of equal merges the leftmost comes first.
         """
-        known = self.pairs.get((left, right))
-        if known is None:
-            known = self.pairs[left, right] = not any(
-                (rank := self.ranks.get(a + b, NEVER)) < a_ends and rank <= b_ends and rank < NEVER
-                for a, a_ends in self.edge(self.tokens[left], -1)
-                for b, b_ends in self.edge(self.tokens[right], 0)
-            )
-        return known
-
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after ``byte``, and the tokens that are certain by then."""
-        ways, cut = [], None
+        a, b, i, j = self.edge(self.tokens[left], -1), self.edge(self.tokens[right], 0), 0, 0
+        while True:
+            (a_part, a_ends), (b_part, b_ends) = a[i], b[j]
+            across = self.ranks.get(a_part + b_part, NEVER)
+            if across < a_ends and across <= b_ends:
+                return False
+            if a_ends <= b_ends:
+                i += 1
+                if i == len(a):
+                    return True
+            else:
+                j += 1
+
+    def step(self, state: int, byte: int) -> int:
+        """Find the state after ``byte``, and the tokens that are certain by then."""
+        trie, ends, pairs, ways, cut = self.trie, self.ends, self.pairs, [], None
         for node, last, waiting in self.states[state]:
-            node = self.trie[node].get(byte)
+            node = trie[node].get(byte)
             if node is None:
                 continue
-            token = self.ends.get(node)
-            if cut is None and token is not None and (last < 0 or self.stay_apart(last, token)):
-                cut = (0, token, (*waiting, token))
-            if self.trie[node]:
+            if cut is None and node in ends:
+                token = ends[node]
+                apart = last < 0 or pairs.get((last, token))
+                if apart is None:
+                    apart = pairs[last, token] = self.stay_apart(last, token)
+                if apart:
+                    cut = (0, token, (*waiting, token))
+            if trie[node]:
                 ways.append((node, last, waiting))
         ways.append(cut)
-        sure = os.path.commonprefix([waiting for _, _, waiting in ways])
-        after = tuple((node, last, waiting[len(sure) :]) for node, last, waiting in ways)
+        sure = ()
+        if all(way[2] for way in ways):
+            sure = os.path.commonprefix([way[2] for way in ways])
+            ways = [(node, last, waiting[len(sure) :]) for node, last, waiting in ways]
+        after = tuple([self.ways.setdefault(way, way) for way in ways])
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
-            self.tails.append(after[-1][2])
-            self.steps.append({})
-        self.steps[state][byte] = number, sure
-        return number, sure
+        if sure:
+            self.emitted[state << 8 | byte] = sure
+            number = ~number
+        self.steps[state << 8 | byte] = number
+        return number
 
     def encode_piece(self, piece: bytes) -> array:
         if piece in self.ranks:
             return array("i", [self.ranks[piece]])
         state, ids, steps = 0, array("i"), self.steps
         for byte in piece:
-            move = steps[state].get(byte)
-            state, sure = move or self.step(state, byte)
-            if sure:
-                ids.extend(sure)
-        ids.extend(self.tails[state])
+            after = steps.get(state << 8 | byte)
+            if after is None:
+                after = self.step(state, byte)
+            if after < 0:
+                ids.extend(self.emitted[state << 8 | byte])
+                after = ~after
+            state = after
+        ids.extend(self.states[state][-1][2])
         return ids
 
     def encode(self, text: str) -> array:
@@ -145,9 +164,9 @@ class Transducer:
             if found is None:
                 if len(self.states) > self.max_states:
                     self.forget()
-                if len(self.pieces) > self.max_states:
-                    self.pieces.clear()
-                found = self.pieces[piece] = self.encode_piece(piece.encode())
+                if len(self.pieces) * 2 > self.max_pieces:
+                    self.pieces, self.older = {}, self.pieces
+                found = self.pieces[piece] = self.older.get(piece) or self.encode_piece(piece.encode())
             ids += found
         return ids
 
@@ -162,52 +181,60 @@ def transducer(ranks: dict[bytes, int]) -> Transducer:
     return _BUILT[0]
 
 
-def _with_column(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([f for f in schema if f.name != name] + [T.StructField(name, kind)])
+def _token_lists(texts: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
+    encoder, ids, ends = transducer(ranks), array("i"), [0]
+    for text in texts:
+        ids.extend(encoder.encode(text.as_py() or ""))
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str = "token_ids") -> DataFrame:
-    """``documents`` with the token ids of each whole text in column ``into``, which replaces one of that name."""
+def _decoded(lists: pa.Array, tokens: dict[int, bytes]) -> pa.Array:
+    def text(numbers: np.ndarray) -> str:
+        reader = codecs.getincrementaldecoder("utf-8")("replace")
+        chunks = (numbers[at : at + DECODED_AT_ONCE].tolist() for at in range(0, len(numbers), DECODED_AT_ONCE))
+        return "".join(reader.decode(b"".join(map(tokens.__getitem__, c))) for c in chunks) + reader.decode(b"", True)
+
+    size = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+    return pa.array(map(text, np.split(lists.flatten().to_numpy(), np.cumsum(size)[:-1])), pa.string())
+
+
+def _with_columns(documents: DataFrame, ranks: dict[bytes, int], added: dict[str, T.DataType], make) -> DataFrame:
+    """Add columns that ``make(batch, ranks, tokens)`` returns, in the place of any of the same names."""
     shared = documents.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary has a fixed size
-    schema = _with_column(documents.schema, into, T.ArrayType(T.IntegerType()))
+    kept = [f for f in documents.schema if f.name not in added]
+    schema = T.StructType(kept + [T.StructField(name, kind) for name, kind in added.items()])
 
     def run(batches):
-        encoder = transducer(shared.value)
-        for batch, _, _ in blocks(batches, text):
-            ids, ends = array("i"), [0]
-            for value in batch.column(text):
-                ids.extend(encoder.encode(value.as_py() or ""))
-                ends.append(len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
-            yield pa.RecordBatch.from_arrays(
-                [lists if name == into else batch.column(name) for name in schema.names], names=schema.names
-            )
+        tokens = {rank: token for token, rank in shared.value.items()}
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                columns = [part.column(f.name) for f in kept] + make(part, shared.value, tokens)
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return documents.mapInArrow(run, schema)
 
 
+def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str = "token_ids") -> DataFrame:
+    """``documents`` with the token ids of each whole text in column ``into``."""
+    make = lambda batch, ranks, _: [_token_lists(batch.column(text), ranks)]
+    return _with_columns(documents, ranks, {into: T.ArrayType(T.IntegerType())}, make)
+
+
 def decode(documents: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", into: str = "decoded") -> DataFrame:
-    """``documents`` with the text that the token ids stand for in column ``into``, which replaces one of that name.
+    """``documents`` with the text that the token ids stand for in column ``into``.
 
     Bytes that are no valid UTF-8, as where ids are missing, become U+FFFD; null ids give an empty text.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
-    schema = _with_column(documents.schema, into, T.StringType())
+    return _with_columns(documents, ranks, {into: T.StringType()}, lambda batch, _, tokens: [_decoded(batch.column(ids), tokens)])
 
-    def run(batches):
-        tokens = {rank: token for token, rank in shared.value.items()}
 
-        def text(numbers: list[int]) -> str:
-            reader = codecs.getincrementaldecoder("utf-8")("replace")
-            chunks = (numbers[at : at + DECODED_AT_ONCE] for at in range(0, len(numbers), DECODED_AT_ONCE))
-            return "".join(reader.decode(b"".join(map(tokens.__getitem__, c))) for c in chunks) + reader.decode(b"", True)
+def round_trip(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """``documents`` with ``token_ids`` and what they decode to in ``decoded``, in one pass over the texts."""
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = pa.array([text(x.as_py() or []) for x in part.column(ids)], pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [texts if name == into else part.column(name) for name in schema.names], names=schema.names
-                )
+    def make(batch, ranks, tokens):
+        lists = _token_lists(batch.column(text), ranks)
+        return [lists, _decoded(lists, tokens)]
 
-    return documents.mapInArrow(run, schema)
+    return _with_columns(documents, ranks, {"token_ids": T.ArrayType(T.IntegerType()), "decoded": T.StringType()}, make)

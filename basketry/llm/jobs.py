@@ -44,9 +44,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     ranks = byte_bpe.read_ranks()
     texts = read_documents(spark, folder).select("doc_id", "text")
-    encoded = byte_bpe.encode(texts, ranks).drop("text")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(texts, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

@@ -31,6 +31,7 @@ def test_round_trip(spark, ranks):
     frame = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, decoded string")
     got = byte_bpe.decode(byte_bpe.encode(frame, ranks), ranks).collect()
     assert {r["doc_id"]: r["decoded"] for r in got} == {i: t or "" for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["decoded"] for r in byte_bpe.round_trip(frame, ranks).collect()} == {r["doc_id"]: r["decoded"] for r in got}
     assert byte_bpe.encode(frame.limit(0), ranks).count() == 0
 
 
