@@ -45,9 +45,10 @@ def parse_csv_text(text: str, schema: T.StructType, source=None) -> list[tuple]:
 
     Columns bind by header name; a declared column missing from the header
     is null.  A record with a different number of fields than the header
-    raises, naming ``source``.
+    raises, naming ``source``; so does a quote that is never closed.
     """
-    reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL, strict=True)
     try:
         header = next(reader)
     except StopIteration:

@@ -186,3 +186,24 @@ def test_fetch_payloads_reads_file_urls_and_fails_on_missing(spark, tmp_path):
     missing = spark.createDataFrame([("file://" + str(tmp_path / "nope.json"),)], "url string")
     with pytest.raises(Exception):
         payloads.fetch_payloads(missing).collect()
+
+
+def test_bodies_judged_whatever_their_size_and_keys(spark):
+    bodies = {
+        '[{"user_id": 1}]': None,
+        '[{"user_id": 1}] more': "not_json",
+        '[{"user_id": 1, "user_id": 2}]': None,
+        '{"error": 1}': "not_array",
+        "": "not_json",
+        '[{"user_id": 1': "not_json",
+        "[" + ",".join(['{"user_id": 1, "name": "' + "x" * 1000 + '"}'] * 20000) + "]": None,
+    }
+    frame = spark.createDataFrame([(b, 200) for b in bodies], "body string, status_code int")
+    assert {r["body"]: r["reason"] for r in payloads.payload_status(frame).collect()} == bodies
+
+
+def test_unclosed_quote_fails_and_long_fields_are_read():
+    with pytest.raises(Exception, match="unexpected end of data"):
+        lake.parse_csv_text('user_id,name\n1,"Ann\n2,Bob\n', schemas.USERS)
+    row = lake.parse_csv_text(f"user_id,name\n1,{'x' * 200000}\n", schemas.USERS)[0]
+    assert 1 in row and "x" * 200000 in row
