@@ -37,6 +37,19 @@ def whole_number(text: Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def whole_json_number(text: Column, number: Column) -> Column:
+    """A JSON value as a bigint, given its text and, for a number, its value as a double.
+
+    Accepts an integer, a number without a fraction and a string of digits;
+    anything else gives null.
+    """
+    is_number = number.isNotNull()
+    return (
+        F.when(text.rlike("^[0-9]+$") | (is_number & text.rlike("^-[0-9]+$")), text.try_cast("bigint"))
+        .when(is_number & (number % 1 == 0), number.try_cast("bigint"))
+    )
+
+
 _DAY_US = 86_400_000_000
 _HOUR_US = 3_600_000_000
 

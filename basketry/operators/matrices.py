@@ -4,8 +4,8 @@ The long layout -- one row per non-empty cell -- is the one that scales: it
 is a plain two-key aggregate with map-side partial aggregation.  The wide
 layout, one column per product, is a pivot of the long cells.  The
 column domain is the sorted set of products seen, collected to the driver
-under an explicit cap, because a DataFrame schema has to be known before
-the job runs.
+because a DataFrame's schema has to be known before the job runs.  CSV exports
+(:mod:`basketry.sinks.csv`) write the wide layout without such a DataFrame.
 """
 
 from __future__ import annotations
@@ -14,12 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from basketry.functions import sum_or_zero
-
-# Most product columns a wide matrix may have; wider catalogues use the long layout.
-WIDE_COLUMN_LIMIT = 20_000
+from basketry.operators.ranking import positions
 
 # Dense cells a single task builds when the wide layout is produced.  Wide
 # rows carry a large fixed cost per task (measured: 256 tasks took 15x as
@@ -77,24 +74,17 @@ def pivot_domain(lines: DataFrame, key: str = "purchase_id", column: str = "prod
         .select(F.col(column).alias("product_id"))
         .distinct()
     )
-    return ids.select(
+    return positions(ids, F.col("product_id")).select(
         "product_id",
-        F.row_number().over(Window.orderBy("product_id")).cast("bigint").alias("position"),
+        "position",
         F.concat(F.col("product_id").cast("string"), F.lit(COLUMN_SUFFIX)).alias("column_name"),
     )
 
 
-def collect_domain(cells: DataFrame, column: str = "product_id", limit: int = WIDE_COLUMN_LIMIT) -> list[int]:
-    """Sorted distinct values of ``column`` in ``cells``, at most ``limit`` of them.
-
-    Raises rather than building a matrix wider than ``limit`` columns.
-    """
-    values = [r[0] for r in cells.select(column).distinct().orderBy(column).limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(
-            f"the wide matrix would have more than {limit} product columns; use the long layout"
-        )
-    return values
+def collect_domain(cells: DataFrame, column: str = "product_id") -> list:
+    """Sorted distinct non-null values of ``column`` in ``cells``."""
+    values = cells.where(F.col(column).isNotNull()).select(column).distinct()
+    return sorted(r[0] for r in values.collect())
 
 
 def wide_partitions(cells: DataFrame, key: str, width: int) -> int:
@@ -193,10 +183,10 @@ def suffix_columns(matrix: DataFrame, key: str, suffix: str = COLUMN_SUFFIX) ->
 def pivot_sum(df: DataFrame, key: str, column: str, value: str, domain: Sequence | None = None) -> DataFrame:
     """Long to wide with a sum per cell; null where a cell has no rows."""
     kept = df.where(F.col(key).isNotNull() & F.col(column).isNotNull())
-    return kept.groupBy(key).pivot(column, list(domain) if domain is not None else None).agg(F.sum(value))
+    return kept.groupBy(key).pivot(column, collect_domain(kept, column) if domain is None else list(domain)).agg(F.sum(value))
 
 
 def pivot_mean(df: DataFrame, key: str, column: str, value: str, domain: Sequence | None = None) -> DataFrame:
     """Long to wide with a mean per cell; null where a cell has no rows."""
     kept = df.where(F.col(key).isNotNull() & F.col(column).isNotNull())
-    return kept.groupBy(key).pivot(column, list(domain) if domain is not None else None).agg(F.avg(value))
+    return kept.groupBy(key).pivot(column, collect_domain(kept, column) if domain is None else list(domain)).agg(F.avg(value))

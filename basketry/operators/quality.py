@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.relational import broadcast_if_small
+from basketry.sinks.folders import replace_folder
+
 
 LINE_COLUMNS = ["purchase_id", "user_id", "product_id", "quantity", "purchased_at", "received_at"]
 
@@ -56,10 +57,10 @@ def duplicate_lines_report(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Every line with ``reason``: the first failed check, or null if valuable."""
-    known_users = broadcast_if_small(
+    known_users = (
         users.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("_user_known", F.lit(True))
     )
-    known_products = broadcast_if_small(
+    known_products = (
         products.where(F.col("product_id").isNotNull()).select("product_id").withColumn("_product_known", F.lit(True))
     )
     checked = lines.join(known_users, "user_id", "left").join(known_products, "product_id", "left")
@@ -74,11 +75,12 @@ def classify_lines(lines: DataFrame, users: DataFrame, products: DataFrame) -> D
     return checked.select(*LINE_COLUMNS, reason.alias("reason"))
 
 
-def quarantine_bad_lines(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines the spend jobs cannot value, each with its reason."""
-    return classify_lines(lines, users, products).where(F.col("reason").isNotNull())
-
-
-def clean_lines(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines passing every check, in the six line columns."""
-    return classify_lines(lines, users, products).where(F.col("reason").isNull()).select(*LINE_COLUMNS)
+def split_lines(lines: DataFrame, users: DataFrame, products: DataFrame, quarantine_path: str, clean_path: str) -> None:
+    """Write the lines that the spend jobs can value, and the others with their reason."""
+    spark = lines.sparkSession
+    checked = classify_lines(lines, users, products).persist()
+    bad = checked.where(F.col("reason").isNotNull())
+    clean = checked.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
+    replace_folder(spark, quarantine_path, bad.write.parquet)
+    replace_folder(spark, clean_path, clean.write.parquet)
+    checked.unpersist()

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.matrices import user_product_quantities
-from basketry.operators.relational import broadcast_if_small
-
-INT_MAX = 2**31 - 1
+from basketry.operators.ranking import positions
+from basketry.session import staged
 
 
 def popularity_order(lines: DataFrame) -> DataFrame:
@@ -26,18 +25,17 @@ def popularity_order(lines: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.countDistinct("user_id").alias("popularity"))
     )
-    w = Window.orderBy(F.col("popularity").desc(), F.col("product_id").asc())
-    return buyers.select("product_id", F.row_number().over(w).cast("bigint").alias("position"))
+    return positions(buyers, F.col("popularity").desc(), F.col("product_id").asc()).select("product_id", "position")
 
 
 def popularity_recommendations(lines: DataFrame, k: int = 5) -> DataFrame:
     """Each user's first k unbought products in popularity order: ``user_id, product_id, rank``."""
-    order = popularity_order(lines)
+    order = staged(popularity_order(lines), "popularity")
     bought = (
         lines.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
         .select("user_id", "product_id")
         .distinct()
-        .join(broadcast_if_small(order), "product_id")
+        .join(order, "product_id")
     )
     w = Window.partitionBy("user_id").orderBy("position")
     # Gap r lies after the r-th bought position x_r and before x_(r+1); the
@@ -58,25 +56,22 @@ def popularity_recommendations(lines: DataFrame, k: int = 5) -> DataFrame:
         "user_id", F.explode(F.sequence(first_rank, last_rank)).alias("rank"), "r"
     )
     picks = spans.select("user_id", "rank", (F.col("rank") + F.col("r")).alias("position"))
-    return picks.join(broadcast_if_small(order), "position").select("user_id", "product_id", F.col("rank").cast("bigint"))
+    return picks.join(order, "position").select("user_id", "product_id", F.col("rank").cast("bigint"))
 
 
 def als_recommendations(lines: DataFrame, k: int = 10, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> DataFrame:
     """Top-k products per user from implicit-feedback ALS on summed quantities.
 
     ``user_id, product_id, score, rank``.  Quantities below zero count as no
-    preference.  Ids must fit in a 32-bit integer, as ALS requires.
+    preference.  ALS takes 32-bit ids, so users and products are numbered first.
     """
-    cells = user_product_quantities(lines)
-    out_of_range = cells.where(
-        (F.col("user_id") > INT_MAX) | (F.col("user_id") < 0) | (F.col("product_id") > INT_MAX) | (F.col("product_id") < 0)
-    )
-    if out_of_range.limit(1).count():
-        raise ValueError("als_recommendations: ids must fit in a 32-bit non-negative integer")
-    ratings = cells.select(
-        F.col("user_id").cast("int").alias("user"),
-        F.col("product_id").cast("int").alias("item"),
-        F.greatest(F.col("quantity"), F.lit(0)).cast("float").alias("rating"),
+    cells = staged(user_product_quantities(lines), "ratings")
+    users = staged(positions(cells.select("user_id").distinct(), F.col("user_id")), "users")
+    items = staged(positions(cells.select("product_id").distinct(), F.col("product_id")), "items")
+    ratings = (
+        cells.join(users.withColumnRenamed("position", "user"), "user_id")
+        .join(items.withColumnRenamed("position", "item"), "product_id")
+        .select("user", "item", F.greatest(F.col("quantity"), F.lit(0)).cast("float").alias("rating"))
     )
     als = ALS(
         userCol="user", itemCol="item", ratingCol="rating", implicitPrefs=True, rank=rank, maxIter=max_iter,
@@ -85,9 +80,13 @@ def als_recommendations(lines: DataFrame, k: int = 10, rank: int = 10, max_iter:
     model = als.fit(ratings)
     recs = model.recommendForAllUsers(k)
     exploded = recs.select("user", F.posexplode("recommendations").alias("pos", "rec"))
-    return exploded.select(
-        F.col("user").cast("bigint").alias("user_id"),
-        F.col("rec.item").cast("bigint").alias("product_id"),
-        F.col("rec.rating").cast("double").alias("score"),
-        (F.col("pos") + 1).cast("bigint").alias("rank"),
+    return (
+        exploded.join(users, exploded["user"] == users["position"])
+        .join(items, F.col("rec.item") == items["position"])
+        .select(
+            "user_id",
+            "product_id",
+            F.col("rec.rating").cast("double").alias("score"),
+            (F.col("pos") + 1).cast("bigint").alias("rank"),
+        )
     )

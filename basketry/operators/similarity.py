@@ -38,21 +38,21 @@ def item_similarity(lines: DataFrame, k: int = 10, chunk: int = PAIR_CHUNK) -> D
     )
     na = norms.select(F.col("product_id").alias("item_a"), F.col("norm2").alias("na"))
     nb = norms.select(F.col("product_id").alias("item_b"), F.col("norm2").alias("nb"))
+    dot = F.col("dot").cast("double")
     scored = (
         dots.join(na, "item_a")
         .join(nb, "item_b")
         .where((F.col("na") > 0) & (F.col("nb") > 0) & (F.col("dot") > 0))
-        .select(
-            "item_a",
-            "item_b",
-            (F.col("dot").cast("double") / F.sqrt(F.col("na").cast("double") * F.col("nb").cast("double"))).alias(
-                "similarity"
-            ),
-        )
+        .withColumn("similarity", dot / F.sqrt(F.col("na").cast("double") * F.col("nb").cast("double")))
     )
-    both = scored.select(F.col("item_a").alias("product_id"), F.col("item_b").alias("neighbour_id"), "similarity").unionByName(
-        scored.select(F.col("item_b").alias("product_id"), F.col("item_a").alias("neighbour_id"), "similarity")
+    # A product's neighbours are ordered by dot^2 / neighbour's norm^2: that is one
+    # division of whole numbers, so equal cosines give equal values, which the
+    # rounding of the square root would tell apart.
+    directions = F.array(
+        F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("neighbour_id"), (dot * dot / F.col("nb")).alias("order")),
+        F.struct(F.col("item_b").alias("product_id"), F.col("item_a").alias("neighbour_id"), (dot * dot / F.col("na")).alias("order")),
     )
-    w = Window.partitionBy("product_id").orderBy(F.col("similarity").desc(), F.col("neighbour_id").asc())
+    both = scored.select("similarity", F.inline(directions))
+    w = Window.partitionBy("product_id").orderBy(F.col("order").desc(), F.col("neighbour_id").asc())
     ranked = both.withColumn("rank", F.row_number().over(w).cast("bigint"))
-    return ranked.where(F.col("rank") <= k)
+    return ranked.where(F.col("rank") <= k).select("product_id", "neighbour_id", "similarity", "rank")

@@ -5,26 +5,20 @@ for every users row carrying its user id (the users snapshot may list an id
 twice, and each listing multiplies the spend).  Lines whose user or product
 is null or unknown are not valued.
 
-Two plans are used, chosen by the measured size of the dimension sides:
-
-* both dimensions small -> the lines are joined to broadcast copies of
-  ``product_id -> price`` and ``user_id -> copies`` and aggregated once,
-  with map-side partial aggregation absorbing hot users;
-* otherwise -> the lines are first pre-aggregated to one row per
-  (user, product) before any shuffle join, so a reseller account holding a
-  large share of all lines shrinks to at most one row per product it bought.
-
-Value is linear in quantity, so summing quantities first and multiplying by
-the price afterwards gives exactly the sum of line values.
+Lines are joined to the catalogue, summed per group, and only the sums are
+joined to the users.  Map-side partial aggregation shrinks a reseller account
+with a large share of all lines before anything is shuffled by user, and the
+second join reuses the partitioning of the sums.  Spark picks the join
+strategies from the sizes of the tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import line_value, sum_or_zero, utc_day
-from basketry.operators.relational import BROADCAST_ROW_LIMIT, at_least, broadcast_if_small
+from basketry.operators.relational import at_least
 
 
 def user_copies(users: DataFrame) -> DataFrame:
@@ -42,8 +36,8 @@ def enrich_transactions(lines: DataFrame, users: DataFrame, products: DataFrame)
     Returns ``user_id, purchase_id, product_id, quantity, product_name, price,
     total_purchase_value``; one row per (line, matching users row) pair.
     """
-    copies = broadcast_if_small(user_copies(users))
-    prices = broadcast_if_small(
+    copies = user_copies(users)
+    prices = (
         products.where(F.col("product_id").isNotNull()).select("product_id", "product_name", "price")
     )
     joined = (
@@ -64,37 +58,27 @@ def enrich_transactions(lines: DataFrame, users: DataFrame, products: DataFrame)
     )
 
 
-def valued_units(
-    lines: DataFrame, users: DataFrame, products: DataFrame, product_columns: list[str]
-) -> DataFrame:
-    """Rows of ``user_id, <product_columns>, value`` whose sum per group is the
-    spend of that group (value may be null, meaning all its lines were)."""
-    keyed = lines.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-    dim_products = products.where(F.col("product_id").isNotNull()).select(
-        "product_id", "price", *[c for c in product_columns if c != "product_id"]
-    )
-    dim_users = user_copies(users)
-    product_rows = dim_products.count()
-    user_rows = dim_users.count()
-    if product_rows <= BROADCAST_ROW_LIMIT and user_rows <= BROADCAST_ROW_LIMIT:
-        base = keyed.select("user_id", "product_id", F.col("quantity").alias("units"))
-        joined = base.join(F.broadcast(dim_products), "product_id").join(F.broadcast(dim_users), "user_id")
-    else:
-        base = keyed.groupBy("user_id", "product_id").agg(F.sum("quantity").alias("units"))
-        joined = base.join(broadcast_if_small(dim_products), "product_id").join(
-            broadcast_if_small(dim_users), "user_id"
-        )
-    return joined.select(
-        "user_id",
-        *product_columns,
-        (line_value("units", "price") * F.col("copies")).alias("value"),
-    )
+def summed_values(lines: DataFrame, users: DataFrame, products: DataFrame, *groups: str | Column) -> DataFrame:
+    """Spend per user and ``groups``: ``user_id, <groups>, value``.
+
+    ``groups`` are columns of the lines or products.  The value is null when
+    all values of the group are.
+    """
+    known = products.where(F.col("product_id").isNotNull()).select("product_id", "product_name", "price")
+    sums = lines.join(known, "product_id").groupBy("user_id", *groups).agg(F.sum(line_value()).alias("value"))
+    names = [c for c in sums.columns if c != "value"]
+    return sums.join(user_copies(users), "user_id").select(*names, (F.col("value") * F.col("copies")).alias("value"))
+
+
+def _or_zero(sums: DataFrame) -> DataFrame:
+    """The sums as ``total_purchase_value``, 0 where every value was null."""
+    names = [c for c in sums.columns if c != "value"]
+    return sums.select(*names, F.coalesce("value", F.lit(0).cast("bigint")).alias("total_purchase_value"))
 
 
 def spend_by_user(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Total purchase value per user (``user_id, total_purchase_value``)."""
-    valued = valued_units(lines, users, products, [])
-    return valued.groupBy("user_id").agg(sum_or_zero("value").alias("total_purchase_value"))
+    return _or_zero(summed_values(lines, users, products))
 
 
 def spend_by_user_product(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
@@ -103,12 +87,8 @@ def spend_by_user_product(lines: DataFrame, users: DataFrame, products: DataFram
     Products sharing a name are merged; lines whose product has no name are
     dropped.  Returns ``user_id, product_name, total_purchase_value``.
     """
-    valued = valued_units(lines, users, products, ["product_name"])
-    return (
-        valued.where(F.col("product_name").isNotNull())
-        .groupBy("user_id", "product_name")
-        .agg(sum_or_zero("value").alias("total_purchase_value"))
-    )
+    named = products.where(F.col("product_name").isNotNull())
+    return _or_zero(summed_values(lines, users, named, "product_name"))
 
 
 def platinum_customers(
@@ -127,7 +107,7 @@ def product_big_spenders(
 
 def spend_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and revenue per known product (``product_id, lines, units, revenue``)."""
-    prices = broadcast_if_small(products.where(F.col("product_id").isNotNull()).select("product_id", "price"))
+    prices = products.where(F.col("product_id").isNotNull()).select("product_id", "price")
     return (
         lines.select("product_id", "quantity")
         .join(prices, "product_id")
@@ -143,7 +123,7 @@ def spend_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
 def spend_by_product_name(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Products, lines and revenue per exact product name."""
     per_product = spend_by_product(lines, products)
-    names = broadcast_if_small(
+    names = (
         products.where(F.col("product_name").isNotNull()).select("product_id", "product_name")
     )
     return (
@@ -165,9 +145,4 @@ def spend_by_user_day(lines: DataFrame, users: DataFrame, products: DataFrame) -
     series shows how a customer approaches the platinum threshold.
     """
     dated = lines.where(F.col("purchased_at").isNotNull())
-    prices = broadcast_if_small(products.where(F.col("product_id").isNotNull()).select("product_id", "price"))
-    copies = broadcast_if_small(user_copies(users))
-    valued = dated.join(prices, "product_id").join(copies, "user_id")
-    return valued.groupBy("user_id", utc_day("purchased_at").alias("day")).agg(
-        sum_or_zero(line_value() * F.col("copies")).alias("total_purchase_value")
-    )
+    return _or_zero(summed_values(dated, users, products, utc_day("purchased_at").alias("day")))

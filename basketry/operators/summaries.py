@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import line_value, sum_or_zero, utc_day, utc_hour
-from basketry.operators.relational import broadcast_if_small
 
 
 def user_purchase_summary(lines: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def purchase_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
     ``value`` counts only lines whose product is in the catalogue; every
     line counts for the other figures.
     """
-    prices = broadcast_if_small(products.where(F.col("product_id").isNotNull()).select("product_id", "price"))
+    prices = products.where(F.col("product_id").isNotNull()).select("product_id", "price")
     priced = lines.where(F.col("purchase_id").isNotNull()).join(prices, "product_id", "left")
     return priced.groupBy("purchase_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -105,7 +104,7 @@ def repeat_buyers_per_product(lines: DataFrame) -> DataFrame:
 
 def daily_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and revenue per UTC calendar day of purchase."""
-    prices = broadcast_if_small(products.where(F.col("product_id").isNotNull()).select("product_id", "price"))
+    prices = products.where(F.col("product_id").isNotNull()).select("product_id", "price")
     dated = lines.where(F.col("purchased_at").isNotNull()).join(prices, "product_id", "left")
     return dated.groupBy(utc_day("purchased_at").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry import tables
 from basketry.operators import matrices, quality, ranking, spend, summaries
+from basketry.session import run_folder
 
 # Valued lines in SQL: every line joined to each users row of its user and
 # to its product; value = quantity x price.
@@ -392,9 +393,15 @@ FROM purchase_lines GROUP BY ALL HAVING COUNT(*) >= 2
 """
 
 
-def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase lines the spend jobs cannot value, with the reason."""
-    return quality.quarantine_bad_lines(*_spend_inputs(spark, folder))
+def quarantine_bad_lines(spark: SparkSession, folder: str, lake_root: str | None = None) -> DataFrame:
+    """Purchase lines the spend jobs cannot value, with the reason.
+
+    Writes them to ``quarantine`` and all other lines to ``clean`` below
+    ``lake_root`` (by default a new folder).
+    """
+    root = lake_root or run_folder(spark, "checked-lines")
+    quality.split_lines(*_spend_inputs(spark, folder), f"{root}/quarantine", f"{root}/clean")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 QUARANTINE_BAD_LINES_SQL = """

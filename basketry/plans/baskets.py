@@ -57,11 +57,12 @@ n AS (SELECT product_id, SUM(q * q) AS n2 FROM c GROUP BY 1),
 d AS (SELECT x.product_id AS a, y.product_id AS b, SUM(x.q * y.q) AS dot
       FROM c x JOIN c y ON x.user_id = y.user_id AND x.product_id <> y.product_id GROUP BY 1, 2),
 s AS (SELECT d.a AS product_id, d.b AS neighbour_id,
-             CAST(d.dot AS DOUBLE) / SQRT(CAST(na.n2 AS DOUBLE) * CAST(nb.n2 AS DOUBLE)) AS similarity
+             CAST(d.dot AS DOUBLE) / SQRT(CAST(na.n2 AS DOUBLE) * CAST(nb.n2 AS DOUBLE)) AS similarity,
+             CAST(d.dot AS DOUBLE) * CAST(d.dot AS DOUBLE) / CAST(nb.n2 AS DOUBLE) AS closeness
       FROM d JOIN n na ON d.a = na.product_id JOIN n nb ON d.b = nb.product_id
       WHERE na.n2 > 0 AND nb.n2 > 0 AND d.dot > 0),
-r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY similarity DESC, neighbour_id) AS BIGINT) AS rank FROM s)
-SELECT * FROM r WHERE rank <= 10
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY closeness DESC, neighbour_id) AS BIGINT) AS rank FROM s)
+SELECT product_id, neighbour_id, similarity, rank FROM r WHERE rank <= 10
 """
 
 

@@ -17,6 +17,7 @@ from basketry.operators import spend
 from basketry.plans.analytics import VALUED_LINES_SQL
 from basketry.session import run_folder
 from basketry.sinks import warehouse
+from basketry.sinks.csv import write_csv
 
 
 def platinum_batch(
@@ -87,11 +88,19 @@ FROM t FULL OUTER JOIN platinum_customers p ON t.user_id = p.user_id
 """
 
 
-def load_platinum_customers(spark: SparkSession, folder: str, table: str, load_date=None) -> DataFrame:
-    """Append today's new platinum customers to ``table``; returns the refused rows."""
-    return warehouse.append_validated(
+def load_platinum_customers(
+    spark: SparkSession, folder: str, table: str, load_date=None, refused_path: str | None = None
+) -> DataFrame:
+    """Append today's new platinum customers to ``table``.
+
+    Writes every refused row with its reason to ``refused_path`` (by default a
+    new folder) and returns those rows.
+    """
+    refused = warehouse.append_validated(
         spark, _batch(spark, folder, load_date), table, warehouse.PLATINUM_KEY, warehouse.PLATINUM_COLUMNS
     )
+    write_csv(refused, refused_path or run_folder(spark, "refused-platinum-customers"))
+    return refused
 
 
 def merge_platinum_customers(spark: SparkSession, folder: str, table: str, load_date=None) -> DataFrame:
@@ -110,12 +119,13 @@ def big_spenders_batch(lines, users, products, load_date=None, threshold: int =
 
 
 def load_product_big_spenders(
-    spark: SparkSession, folder: str, table: str | None = None, load_date=None
+    spark: SparkSession, folder: str, table: str | None = None, load_date=None, refused_path: str | None = None
 ) -> DataFrame:
     """Load per-product big spenders into their own table keyed on (user, product name).
 
-    Names longer than 200 characters are refused.  Without ``table`` a new
-    table is created in a fresh folder.  Returns the table after the load.
+    Names longer than 200 characters are refused; refused rows are written with
+    their reason to ``refused_path`` (by default a new folder).  Without
+    ``table`` a new table is created.  Returns the table after the load.
     """
     if table is None:
         table = f"product_big_spenders_{uuid.uuid4().hex[:12]}"
@@ -125,9 +135,10 @@ def load_product_big_spenders(
     batch = big_spenders_batch(
         tables.purchase_lines(spark, folder), tables.users(spark, folder), tables.products(spark, folder), load_date
     )
-    warehouse.append_validated(
+    refused = warehouse.append_validated(
         spark, batch, table, warehouse.BIG_SPENDERS_KEY, warehouse.BIG_SPENDERS_COLUMNS, {"product_name": 200}
     )
+    write_csv(refused, refused_path or run_folder(spark, "refused-big-spenders"))
     return spark.table(table)
 
 

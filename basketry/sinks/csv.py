@@ -3,20 +3,18 @@
 The writer keeps text exactly: fields with commas, quotes or line breaks are
 quoted with quotes doubled, and leading and trailing spaces are kept.  An
 empty string is written as an empty field, so it reads back as null, the
-lake's only missing-value marker.  Writes replace the folder's previous
-contents through Spark's commit protocol.
+lake's only missing-value marker.  A write replaces the whole folder once all
+of it is written (:mod:`basketry.sinks.folders`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.matrices import wide_partitions
+from basketry.operators.matrices import pivot_domain, wide_partitions
+from basketry.session import staged
+from basketry.sinks.folders import replace_folder
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -35,75 +33,50 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     ``single_file`` coalesces to one part file, for small exports only.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-
-
-def write_wide_csv(
-    cells: DataFrame,
-    path: str,
-    key: str,
-    column: str,
-    value: str,
-    domain: Sequence[int],
-    suffix: str = "_product_id",
-    fill: int = 0,
-    cells_per_chunk: int = 2_000_000,
-) -> None:
-    """Write long integer cells as a wide CSV matrix, rows ascending by key.
-
-    The file layout equals writing the pivoted matrix with :func:`write_csv`:
-    a header ``<key>,<id><suffix>,...`` and one line per key with ``fill``
-    where a cell is missing.  The wide rows are never materialised as a
-    DataFrame: the narrow cells are range-partitioned by key, sorted within
-    each partition, and every task renders its own keys' lines as CSV text
-    (numpy fills a dense block of at most ``cells_per_chunk`` cells at a
-    time), starting its part file with the header, so each part file reads
-    back on its own.
+    replace_folder(df.sparkSession, path, out.write.options(**WRITE_OPTIONS).csv)
+
+
+def write_wide_csv(cells: DataFrame, path: str, key: str, value: str) -> None:
+    """Write long cells (``key``, ``product_id``, ``value``) as a wide CSV matrix, rows ascending by key.
+
+    The layout is that of the pivoted matrix written with :func:`write_csv`: a
+    header ``<key>,<id>_product_id,...`` and one line per key, 0 where a cell
+    is missing.  No wide row is built: a line is put together from the key's own
+    cells, each gap between two of them filled with zeros, so any number of
+    products can be written.  Every part file starts with the header; without
+    cells there is one file with just that.
     """
-    dom = np.asarray(list(domain), dtype=np.int64)
-    header = ",".join([key] + [f"{v}{suffix}" for v in dom.tolist()])
-    rows_per_chunk = max(1, cells_per_chunk // max(1, len(dom)))
-    line_format = ",".join(["%d"] * (len(dom) + 1))
-
-    def render(frame: pd.DataFrame):
-        keys, row_idx = np.unique(frame[key].to_numpy(dtype=np.int64), return_inverse=True)
-        col_idx = np.searchsorted(dom, frame[column].to_numpy(dtype=np.int64))
-        vals = frame[value].to_numpy(dtype=np.int64)
-        for start in range(0, len(keys), rows_per_chunk):
-            stop = min(len(keys), start + rows_per_chunk)
-            block = np.full((stop - start, len(dom) + 1), fill, dtype=np.int64)
-            block[:, 0] = keys[start:stop]
-            inside = (row_idx >= start) & (row_idx < stop)
-            block[row_idx[inside] - start, col_idx[inside] + 1] = vals[inside]
-            yield "\n".join(line_format % tuple(row) for row in block.tolist())
-
-    def lines(batches):
-        started = False
-        carry = None
-        for batch in batches:
-            if carry is not None and len(carry):
-                batch = pd.concat([carry, batch], ignore_index=True)
-            if batch.empty:
-                continue
-            last = batch[key].iloc[-1]
-            tail = batch[key].to_numpy() == last
-            carry, done = batch[tail], batch[~tail]
-            if len(done):
-                chunks = list(render(done))
-                if not started:
-                    chunks.insert(0, header)
-                    started = True
-                yield pd.DataFrame({"value": chunks})
-        if carry is not None and len(carry):
-            chunks = list(render(carry))
-            if not started:
-                chunks.insert(0, header)
-            yield pd.DataFrame({"value": chunks})
-
-    parts = wide_partitions(cells, key, len(dom))
-    ordered = (
-        cells.select(key, column, value)
-        .repartitionByRange(parts, F.col(key).asc())
+    spark = cells.sparkSession
+    domain = staged(pivot_domain(cells, key), "columns")
+    names = F.transform(F.array_sort(F.collect_list(F.struct("position", "column_name"))), lambda c: c["column_name"])
+    header, width = domain.agg(F.concat_ws(",", F.lit(key), names), F.count(F.lit(1))).first()
+    if not width:
+        replace_folder(spark, path, spark.createDataFrame([(header,)], "value string").write.text)
+        return
+
+    filled = F.col("filled")
+
+    def cell_text(cell, i):
+        before = F.coalesce(F.get(filled, i - 1)["position"], F.lit(0))
+        return F.concat(_zeros(cell["position"] - before - 1), F.lit(","), cell["value"].cast("string"))
+
+    line = F.concat(
+        F.col(key).cast("string"),
+        F.array_join(F.transform(filled, cell_text), ""),
+        _zeros(F.lit(width) - F.element_at(filled, -1)["position"]),
+    )
+    rows = (
+        cells.join(domain, "product_id")
+        .repartitionByRange(wide_partitions(cells, key, width), F.col(key).asc())
+        .groupBy(key)
+        .agg(F.array_sort(F.collect_list(F.struct("position", F.col(value).alias("value")))).alias("filled"))
         .sortWithinPartitions(F.col(key).asc())
     )
-    ordered.mapInPandas(lines, "value string").write.mode("overwrite").text(path)
+    # The lower 33 bits of an increasing id count the rows of a partition.
+    starts_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = rows.select(F.when(starts_file, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    replace_folder(spark, path, lines.write.text)
+
+
+def _zeros(count: F.Column) -> F.Column:
+    return F.repeat(F.lit(",0"), count.cast("int"))

@@ -42,11 +42,13 @@ def start(
     available_now: bool = True,
     interval: str = "1 minute",
     name: str | None = None,
+    after: Callable[[int], dict[str, DataFrame]] | None = None,
 ) -> StreamingQuery:
     """Run ``stream`` into the result table ``sink``.
 
     ``transform`` may turn each micro-batch into one frame, or into several
-    named frames written to ``<sink>/<name>``.  With ``available_now`` the
+    named frames written to ``<sink>/<name>``.  ``after`` gets the batch's number
+    once that is written, and may return further frames to write.  With ``available_now`` the
     query processes what has arrived and stops; otherwise it runs every
     ``interval``.
     """
@@ -58,6 +60,8 @@ def start(
                 write_batch(frame, f"{sink}/{part}", batch_id)
         else:
             write_batch(out, sink, batch_id)
+        for part, frame in (after(batch_id) if after else {}).items():
+            write_batch(frame, f"{sink}/{part}", batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(each)
     if name:
@@ -66,16 +70,16 @@ def start(
     return writer.start()
 
 
-def read_all(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """Every row the stream has written so far, without the batch column."""
+def read_all(spark: SparkSession, sink: str, schema: T.StructType, with_batch: bool = False) -> DataFrame:
+    """Every row the stream has written so far, with the batch column only on request."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
         df = spark.read.schema(full).parquet(sink)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], full if with_batch else schema)
         raise
-    return df.drop(BATCH_COLUMN)
+    return df if with_batch else df.drop(BATCH_COLUMN)
 
 
 def read_latest(spark: SparkSession, sink: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:

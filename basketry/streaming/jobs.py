@@ -30,7 +30,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketry import schemas
 from basketry.functions import line_value, sum_or_zero, utc_day, utc_day_end_micros, utc_hour
-from basketry.operators.relational import broadcast_if_small
 from basketry.operators.spend import user_copies
 from basketry.sources import payloads as pages
 from basketry.streaming import changelog
@@ -55,8 +54,8 @@ def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 def valued_line_stream(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Stream of ``user_id, received_at, value``: each line valued at the
     current price and multiplied by the number of users rows of its user."""
-    prices = broadcast_if_small(products.where(F.col("product_id").isNotNull()).select("product_id", "price"))
-    copies = broadcast_if_small(user_copies(users))
+    prices = products.where(F.col("product_id").isNotNull()).select("product_id", "price")
+    copies = user_copies(users)
     joined = lines.join(prices, "product_id").join(copies, "user_id")
     return joined.select("user_id", "received_at", (line_value() * F.col("copies")).alias("value"))
 
@@ -229,9 +228,10 @@ def start_daily_revenue_late_cutoff(
     lateness; later lines are counted in ``late_lines`` only.  The rule
     depends on the line's own two times, so a day's on-time figures are
     final once the arrival clock passes its cutoff, and replaying a batch
-    never changes them.
+    never changes them.  The batch that closes a day writes it to the final
+    table, ``<sink>/closed``.
     """
-    prices = broadcast_if_small(products.where(F.col("product_id").isNotNull()).select("product_id", "price"))
+    prices = products.where(F.col("product_id").isNotNull()).select("product_id", "price")
 
     def per_batch(batch: DataFrame):
         dated = batch.where(F.col("purchased_at").isNotNull()).join(prices, "product_id", "left")
@@ -247,33 +247,55 @@ def start_daily_revenue_late_cutoff(
         clock = batch.agg(F.max("received_at").alias("arrived_until"))
         return {"parts": parts, "clock": clock}
 
-    return changelog.start(lines, sink, checkpoint, "append", transform=per_batch, **kw)
+    def closing(batch_id: int):
+        return {"closed": _days_closed_by(lines.sparkSession, sink, batch_id, lateness_hours)}
 
+    return changelog.start(lines, sink, checkpoint, "append", transform=per_batch, after=closing, **kw)
 
-CLOCK_SCHEMA = T.StructType([T.StructField("arrived_until", T.TimestampType())])
 
+def _days_closed_by(spark: SparkSession, sink: str, batch_id: int, lateness_hours: int) -> DataFrame:
+    """The days that were open, or had no line, before the batch and are closed after it."""
+    arrived = F.col("arrived_until")
+    clock = changelog.read_all(spark, f"{sink}/clock", CLOCK_SCHEMA, with_batch=True)
+    before, now = clock.agg(
+        F.max(F.when(F.col("batch") < batch_id, F.unix_micros(arrived))),
+        F.max(F.when(F.col("batch") <= batch_id, F.unix_micros(arrived))),
+    ).first()
+    parts = changelog.read_all(spark, f"{sink}/parts", REVENUE_PARTS, with_batch=True).where(F.col("batch") <= batch_id)
+    cutoff = _cutoff_micros("day", lateness_hours)
+    seen = F.col("first_batch") < batch_id
+    days = _revenue_by_day(parts, F.min("batch").alias("first_batch"))
+    return days.where((cutoff <= F.lit(now)) & ~(seen & F.coalesce(cutoff <= F.lit(before), F.lit(False)))).drop("first_batch")
 
-def daily_revenue_late_cutoff_result(spark: SparkSession, sink: str) -> DataFrame:
-    """``day, lines, units, revenue, late_lines`` over every batch so far."""
-    return changelog.read_all(spark, f"{sink}/parts", REVENUE_PARTS).groupBy("day").agg(
+
+def _cutoff_micros(day: str, lateness_hours: int) -> F.Column:
+    return (F.unix_date(F.col(day)).cast("bigint") + 1) * F.lit(86_400_000_000) + F.lit(lateness_hours * 3_600_000_000)
+
+
+def _revenue_by_day(parts: DataFrame, *more: F.Column) -> DataFrame:
+    return parts.groupBy("day").agg(
         F.sum("lines").alias("lines"),
         sum_or_zero("units").alias("units"),
         sum_or_zero("revenue").alias("revenue"),
         F.sum("late_lines").alias("late_lines"),
+        *more,
     )
 
 
-def daily_revenue_closed_days(spark: SparkSession, sink: str, lateness_hours: int = 24) -> DataFrame:
-    """The result rows of days whose cutoff the arrival clock has passed.
+CLOCK_SCHEMA = T.StructType([T.StructField("arrived_until", T.TimestampType())])
+
+
+def daily_revenue_late_cutoff_result(spark: SparkSession, sink: str) -> DataFrame:
+    """``day, lines, units, revenue, late_lines`` over every batch so far."""
+    return _revenue_by_day(changelog.read_all(spark, f"{sink}/parts", REVENUE_PARTS))
+
+
+def daily_revenue_closed_days(spark: SparkSession, sink: str) -> DataFrame:
+    """The final table: each closed day once, as it stood when it was closed.
 
-    Their lines, units and revenue are final; only ``late_lines`` can still grow.
+    Only ``late_lines`` can still grow afterwards; the running result has them.
     """
-    clock = changelog.read_all(spark, f"{sink}/clock", CLOCK_SCHEMA).agg(F.max("arrived_until").alias("t")).first()["t"]
-    result = daily_revenue_late_cutoff_result(spark, sink)
-    if clock is None:
-        return result.limit(0)
-    cutoff_us = (F.unix_date(F.col("day")).cast("bigint") + 1) * F.lit(86_400_000_000) + F.lit(lateness_hours * 3_600_000_000)
-    return result.where(cutoff_us <= F.unix_micros(F.lit(clock).cast("timestamp")))
+    return changelog.read_all(spark, f"{sink}/closed", REVENUE_PARTS)
 
 
 # --- page ingest -----------------------------------------------------------

@@ -197,3 +197,24 @@ def test_components_of_a_long_chain_and_a_star(spark):
     star = [(1000 + i, 999) for i in range(200)] + [(5000, 1010), (7, 7), (None, 3)]
     found = {r["vertex"]: r["component"] for r in connected_components(spark.createDataFrame(chain + star, "src long, dst long")).collect()}
     assert found == {**{i: 0 for i in range(301)}, **{i: 999 for i in range(999, 1200)}, 5000: 999}
+
+
+def test_equal_cosines_rank_by_id(spark):
+    """Neighbours in the order of exact fractions, ties by id."""
+    from fractions import Fraction
+
+    from basketry.operators.similarity import item_similarity
+
+    vectors = {p: [(p * f + s) % 5 * m for f, s in ((1, 1), (3, 0), (2, 4))] for p in range(12) for m in [1 + p % 4]}
+    lines = [(u, p, q) for p, v in vectors.items() for u, q in enumerate(v)]
+    got = {}
+    for p, n, _, rank in rows_of(item_similarity(spark.createDataFrame(lines, "user_id long, product_id long, quantity long"), k=12)):
+        got.setdefault(p, {})[rank] = n
+
+    def dot(a, b):
+        return sum(x * y for x, y in zip(vectors[a], vectors[b]))
+
+    for p in vectors:
+        order = [(-Fraction(dot(p, n) ** 2, dot(n, n)), n) for n in vectors if n != p and dot(p, n) > 0]
+        assert [n for _, n in sorted(order)] == [got[p][r] for r in sorted(got[p])]
+    assert len({(p, Fraction(dot(p, n) ** 2, dot(n, n))) for p in vectors for n in vectors if n != p}) < 12 * 11

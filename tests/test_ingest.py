@@ -45,6 +45,41 @@ def test_json_records_types_and_nulls(spark):
     assert reasons == {2: "not_json", 3: "not_array", 4: "not_json"}
 
 
+def test_integers_from_numbers_and_digit_strings(spark):
+    # Made-up values, each with what an integer column makes of it.
+    cases = [
+        ("4", 4), ("4.0", 4), ('"4"', 4), ("12345678.0", 12345678), ("123456789012.0", 123456789012), ("-3", -3),
+        ("9007199254740993", 9007199254740993), ("1e3", 1000), ("-2.0", -2), ("null", None), ("4.5", None),
+        ('"4.0"', None), ('" 4 "', None), ('"-4"', None), ("true", None), ('""', None), ("[4]", None), ("1e30", None),
+        ('"NaN"', None), ("99999999999999999999", None),
+    ]
+    body = "[" + ",".join(f'{{"quantity": {text}, "user_id": {i}}}' for i, (text, _) in enumerate(cases)) + "]"
+    rows = rows_of(payloads.extract_records(_payload_rows(spark, [body]), "transactions"))
+    assert {cases[r[1]][0]: r[4] for r in rows} == dict(cases)
+
+
+def test_strings_holding_objects_are_not_objects(spark):
+    # Made-up pages: an object inside a string, a repeated key, and text after the array.
+    bodies = [r'["{\"user_id\": 1}", {"user_id": 2}, "{"]', '[{"user_id": 3, "user_id": 4}]', '[{"user_id": 5}] junk']
+    df = _payload_rows(spark, bodies)
+    got = [(r[0], r[1]) for r in rows_of(payloads.extract_records(df, "transactions"))]
+    assert sorted(got, key=str) == [(0, 2), (0, None), (0, None), (1, 4)]
+    assert rows_of(payloads.payload_quarantine(df)) == [(2, "transactions", "not_json")]
+
+
+def test_failed_write_keeps_the_last_snapshot(spark, tmp_path):
+    target = str(tmp_path / "users")
+    write_csv(spark.range(3), target)
+    # The third of four tasks fails after the others have written their rows.
+    failing = spark.range(0, 8, 1, 4).selectExpr("id", "IF(id = 5, raise_error('stopped'), id) AS n")
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(failing, target)
+    assert sorted(rows_of(lake.read_csv(spark, target))) == [(0,), (1,), (2,)]
+    write_csv(spark.range(5), target)
+    assert lake.read_csv(spark, target).count() == 5
+    assert [p.name for p in tmp_path.iterdir() if "-new-" in p.name] == []
+
+
 def test_strings_kept_exactly(spark):
     # Made-up user record with spaces, quotes, a newline and non-ASCII text.
     body = json.dumps([{"user_id": 1, "name": "  Zoë \"Z\" ", "address": "1 Elm\nTown, AA", "email": "NA"}])
@@ -86,7 +121,7 @@ def test_extract_transactions_matches_python_json(spark, data_dir):
             return v
         if isinstance(v, float):
             return int(v) if v.is_integer() else None
-        if isinstance(v, str) and v.strip().lstrip("+-").isdigit():
+        if isinstance(v, str) and v.isdigit():
             return int(v)
         return None
 

@@ -70,10 +70,23 @@ def test_fixture_matrices(spark):
     ]
 
 
-def test_wide_refuses_too_many_columns(spark):
-    lines = spark.createDataFrame([(1, 1, i, 1) for i in range(12)], "purchase_id long, user_id long, product_id long, quantity long")
-    with pytest.raises(ValueError):
-        matrices.collect_domain(matrices.basket_line_counts(lines), limit=10)
+def test_wide_export_takes_any_number_of_products(spark, tmp_path):
+    from basketry.sinks.csv import write_wide_csv
+
+    cells = spark.range(25_000).selectExpr("id % 2 AS purchase_id", "id AS product_id", "id + 1 AS line_count")
+    write_wide_csv(cells, str(tmp_path / "wide"), "purchase_id", "line_count")
+    header, *lines = [r[0].split(",") for r in spark.read.text(str(tmp_path / "wide")).coalesce(1).collect() if r[0]]
+    assert header == ["purchase_id"] + [f"{i}_product_id" for i in range(25_000)]
+    rows = {r[0]: r[1:] for r in lines if r != header}
+    assert rows == {str(k): [str(i + 1) if i % 2 == k else "0" for i in range(25_000)] for k in (0, 1)}
+
+
+def test_wide_export_without_cells_has_a_header(spark, tmp_path):
+    from basketry.sinks.csv import write_wide_csv
+
+    cells = spark.createDataFrame([], "purchase_id long, product_id long, line_count long")
+    write_wide_csv(cells, str(tmp_path / "wide"), "purchase_id", "line_count")
+    assert rows_of(spark.read.text(str(tmp_path / "wide"))) == [("purchase_id",)]
 
 
 def test_pivot_helpers(spark):
@@ -98,7 +111,7 @@ def test_wide_csv_export_reads_back_as_the_pivot(spark, data_dir, tmp_path):
     cells = matrices.user_product_quantities(lines)
     domain = matrices.collect_domain(cells)
     target = str(tmp_path / "wide")
-    write_wide_csv(cells, target, "user_id", "product_id", "quantity", domain, cells_per_chunk=5000)
+    write_wide_csv(cells, target, "user_id", "quantity")
     wide = matrices.widen(cells, "user_id", "quantity", domain)
     schema = T.StructType([T.StructField(c, T.LongType()) for c in wide.columns])
     back = spark.read.options(header="true", enforceSchema="false").schema(schema).csv(target)

@@ -61,3 +61,25 @@ def test_ordered_wide_rows_are_not_shuffled(spark, small):
     text = plan_of(matrices.widen(cells, "purchase_id", "line_count", [1, 2, 3], ordered=True))
     top = text.split("pivotfirst")[0]
     assert "Exchange" not in top
+
+
+def test_quarantine_and_clean_lines_are_written(spark, small, tmp_path):
+    bad = analytics.quarantine_bad_lines(spark, small, str(tmp_path))
+    assert sorted(rows_of(bad), key=str) == sorted(rows_of(spark.read.parquet(str(tmp_path / "quarantine"))), key=str)
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    lines = tables.purchase_lines(spark, small)
+    everything = bad.drop("reason").unionByName(clean)
+    assert bad.count() > 0 and clean.count() > 0
+    assert everything.exceptAll(lines).count() == lines.exceptAll(everything).count() == 0
+
+
+def test_loads_write_what_they_refuse(spark, small, tmp_path):
+    target = str(tmp_path / "refused")
+    loaded = warehouse.load_product_big_spenders(spark, small, load_date="2024-01-01", refused_path=target)
+    batch = warehouse.big_spenders_batch(
+        tables.purchase_lines(spark, small), tables.users(spark, small), tables.products(spark, small), "2024-01-01"
+    )
+    refused = spark.read.options(header="true", multiLine="true", escape='"').csv(target)
+    too_long = batch.where("length(product_name) > 200").count()
+    assert refused.where("violation = 'too_long'").count() == refused.count() == too_long
+    assert loaded.count() + too_long == batch.count()
