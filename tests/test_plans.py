@@ -1,12 +1,12 @@
 """Physical plans: no Python in the relational jobs, no cartesian products,
 narrow scans, and the skew-related shapes the jobs rely on."""
 
-import os
-
 import pytest
 
+from basketry import tables
 from basketry.operators import matrices, ranking
-from basketry.plans import analytics, baskets
+from basketry.plans import analytics, baskets, warehouse
+from tests.compare import rows_of
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 CARTESIAN = ("CartesianProduct", "BroadcastNestedLoopJoin")
