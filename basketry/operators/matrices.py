@@ -190,3 +190,10 @@ def pivot_mean(df: DataFrame, key: str, column: str, value: str, domain: Sequenc
     """Long to wide with a mean per cell; null where a cell has no rows."""
     kept = df.where(F.col(key).isNotNull() & F.col(column).isNotNull())
     return kept.groupBy(key).pivot(column, collect_domain(kept, column) if domain is None else list(domain)).agg(F.avg(value))
+
+
+def located_cells(cells: DataFrame, key: str = "purchase_id", column: str = "product_id") -> DataFrame:
+    """Long cells with ``matrix_row`` and ``matrix_column``, their 1-based place in the wide matrix."""
+    rows = positions(cells.select(key).distinct(), F.col(key)).withColumnRenamed("position", "matrix_row")
+    columns = positions(cells.select(column).distinct(), F.col(column)).withColumnRenamed("position", "matrix_column")
+    return cells.join(rows, key).join(columns, column).select("matrix_row", "matrix_column", *cells.columns)

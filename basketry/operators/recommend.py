@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.matrices import user_product_quantities
 from basketry.operators.ranking import positions
+from basketry.operators.similarity import item_similarity
 from basketry.session import staged
 
 
@@ -90,3 +91,69 @@ def als_recommendations(lines: DataFrame, k: int = 10, rank: int = 10, max_iter:
             (F.col("pos") + 1).cast("bigint").alias("rank"),
         )
     )
+
+
+def similar_product_recommendations(lines: DataFrame, users: DataFrame, k: int = 10, neighbours: int = 50) -> DataFrame:
+    """Top-k unbought products of each of ``users``: ``user_id, product_id, rank``.
+
+    A product scores the sum of its similarities to the products that the user
+    bought, each weighted by the logarithm of the quantity.
+    """
+    cells = user_product_quantities(lines).join(users.select("user_id").distinct(), "user_id", "left_semi")
+    bought = cells.select("user_id", "product_id")
+    weighted = cells.where("quantity > 0").select("user_id", "product_id", F.log1p("quantity").alias("weight"))
+    scores = (
+        weighted.join(staged(item_similarity(lines, neighbours), "similar-products"), "product_id")
+        .groupBy("user_id", F.col("neighbour_id").alias("product_id"))
+        .agg(F.sum(F.col("weight") * F.col("similarity")).alias("score"))
+        .join(bought, ["user_id", "product_id"], "left_anti")
+    )
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id").asc())
+    ranked = scores.withColumn("rank", F.row_number().over(best).cast("bigint"))
+    return ranked.where(F.col("rank") <= k).select("user_id", "product_id", "rank")
+
+
+def evaluate_recommenders(lines: DataFrame, cutoff: str = "2026-11-01T00:00:00Z", k: int = 10) -> DataFrame:
+    """How many of the products that a user first bought from ``cutoff`` on were foreseen.
+
+    ``user_id, new_products, popularity_hits, model_hits``, one row per user who bought
+    before the cutoff and something new afterwards.  Both recommenders see only the lines
+    before it: the popularity baseline, and the one by similar products.
+    """
+    dated = lines.where("user_id is not null and product_id is not null and purchased_at is not null")
+    starts = F.lit(cutoff).cast("timestamp")
+    before = dated.where(F.col("purchased_at") < starts)
+    known = before.select("user_id", "product_id").distinct()
+    later = dated.where(F.col("purchased_at") >= starts).select("user_id", "product_id").distinct()
+    new = staged(
+        later.join(known, ["user_id", "product_id"], "left_anti").join(known, "user_id", "left_semi"), "new-products"
+    )
+    popular = popularity_recommendations(before, k).select("user_id", "product_id", F.lit(1).alias("popular"))
+    similar = similar_product_recommendations(before, new, k).select("user_id", "product_id", F.lit(1).alias("similar"))
+    return (
+        new.join(popular, ["user_id", "product_id"], "left")
+        .join(similar, ["user_id", "product_id"], "left")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("new_products"),
+            F.count("popular").alias("popularity_hits"),
+            F.count("similar").alias("model_hits"),
+        )
+    )
+
+
+def recommender_quality(evaluated: DataFrame, k: int = 10) -> DataFrame:
+    """``recommender, users, precision, recall`` of both recommenders over all evaluated users."""
+    named = F.array(
+        F.struct(F.lit("popularity").alias("recommender"), F.col("popularity_hits").alias("hits")),
+        F.struct(F.lit("similar_products").alias("recommender"), F.col("model_hits").alias("hits")),
+    )
+    return (
+        evaluated.select("new_products", F.inline(named))
+        .groupBy("recommender")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            (F.sum("hits") / (F.count(F.lit(1)) * k)).alias("precision"),
+            (F.sum("hits") / F.sum("new_products")).alias("recall"),
+        )
+    )

@@ -30,7 +30,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketry import schemas
 from basketry.functions import line_value, sum_or_zero, utc_day, utc_day_end_micros, utc_hour
-from basketry.operators.spend import user_copies
+from basketry.operators.ranking import top_k
+from basketry.operators.spend import spend_by_user, user_copies
 from basketry.sources import payloads as pages
 from basketry.streaming import changelog
 
@@ -83,6 +84,37 @@ def spend_by_user_result(spark: SparkSession, sink: str) -> DataFrame:
     return changelog.read_latest(spark, sink, SPEND_SCHEMA, ["user_id"])
 
 
+TOP_SCHEMA = T.StructType([*SPEND_SCHEMA.fields, T.StructField("rank", T.LongType())])
+
+
+def start_top_spenders(
+    lines: DataFrame, users: DataFrame, products: DataFrame, sink: str, checkpoint: str, k: int = 100, **kw
+) -> StreamingQuery:
+    """Keep the ``k`` highest-spending users and their ranks current as lines arrive.
+
+    Each batch adds its spend per user to ``<sink>/spend`` and then writes the whole
+    list anew to ``<sink>/top``, so that users who drop out are gone from it.
+    """
+    spark = lines.sparkSession
+
+    def summed(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"spend": spend_by_user(batch, users, products)}
+
+    def ranked(batch_id: int) -> dict[str, DataFrame]:
+        parts = changelog.read_all(spark, f"{sink}/spend", SPEND_SCHEMA)
+        totals = parts.groupBy("user_id").agg(F.sum("total_purchase_value").alias("total_purchase_value"))
+        return {"top": top_k(totals, "total_purchase_value", k)}
+
+    return changelog.start(lines, sink, checkpoint, "append", transform=summed, after=ranked, **kw)
+
+
+def top_spenders_result(spark: SparkSession, sink: str) -> DataFrame:
+    """The list as the newest batch wrote it."""
+    lists = changelog.read_all(spark, f"{sink}/top", TOP_SCHEMA, with_batch=True)
+    newest = lists.agg(F.max(changelog.BATCH_COLUMN).alias(changelog.BATCH_COLUMN))
+    return lists.join(newest, changelog.BATCH_COLUMN).select(*TOP_SCHEMA.names)
+
+
 def start_basket_matrix_long(lines: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep purchase-by-product line counts current as lines arrive."""
     cells = (
