@@ -4,17 +4,16 @@ Each micro-batch's output is written with ``foreachBatch`` into its own
 folder ``batch=<id>`` of the result table, replacing that folder if the batch
 is replayed after a failure.  Together with the query's checkpoint this
 makes every batch land exactly once, however often the job is stopped and
-restarted.  Readers fold the folders into the current result:
+restarted.  Readers get the current result from the folders:
 
-* ``latest`` -- the newest row per key, for update-mode aggregates that emit
-  a key's full current value whenever it changes;
-* ``summed`` -- per-batch partial aggregates added up per key;
-* all rows -- for append-only outputs such as alerts or landed records.
+* ``read_summed`` -- partial sums of each batch, added up per key.  ``fold`` writes
+  the sums up to a batch once, so that readers add only the batches after it;
+* ``read_all`` -- all rows, for append-only outputs such as alerts or landed records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,15 +81,29 @@ def read_all(spark: SparkSession, sink: str, schema: T.StructType, with_batch: b
     return df if with_batch else df.drop(BATCH_COLUMN)
 
 
-def read_latest(spark: SparkSession, sink: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
-    """The newest row per key across all batches."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(sink)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    values = [f.name for f in schema.fields if f.name not in key]
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+def _folded(sink: str, batch_id: int) -> str:
+    # Readers of the sink skip names that begin with an underscore.
+    return f"{sink.rstrip('/')}/_folded/upto={batch_id:012d}"
+
+
+def _folded_upto(spark: SparkSession, sink: str) -> int:
+    """The last batch whose sums are folded, or -1."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{sink.rstrip('/')}/_folded/upto=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=-1)
+
+
+def read_summed(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The last column of ``schema`` added up over all batches for each value of the others."""
+    *key, value = schema.names
+    upto = _folded_upto(spark, sink)
+    rows = read_all(spark, sink, schema, with_batch=True).where(F.col(BATCH_COLUMN) > upto).drop(BATCH_COLUMN)
+    if upto >= 0:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(_folded(sink, upto)))
+    return rows.groupBy(*key).agg(F.sum(value).alias(value))
+
+
+def fold(spark: SparkSession, sink: str, schema: T.StructType, batch_id: int) -> None:
+    """Write the sums up to ``batch_id``, the newest batch, unless an earlier attempt did."""
+    if _folded_upto(spark, sink) < batch_id:
+        read_summed(spark, sink, schema).write.mode("overwrite").parquet(_folded(sink, batch_id))

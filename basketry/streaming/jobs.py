@@ -6,9 +6,8 @@ the stream.  Every job writes through :mod:`basketry.streaming.changelog`,
 so it can be stopped and restarted at any point without losing or
 double-counting a line.
 
-* running aggregates (spend per user, basket cells, user-product cells) are
-  Spark streaming aggregations in update mode, their state kept in the
-  checkpoint's state store and partitioned by key;
+* running sums (spend per user, basket cells, user-product cells) are written as
+  each batch's own sums, which add up, so they need no state store;
 * platinum alerts keep a running total and an alerted flag per user with
   ``applyInPandasWithState``;
 * hourly counts and the late-cutoff daily revenue are written as per-batch
@@ -19,7 +18,7 @@ double-counting a line.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketry import schemas
 from basketry.functions import line_value, sum_or_zero, utc_day, utc_day_end_micros, utc_hour
+from basketry.operators.matrices import basket_line_counts, user_product_quantities
 from basketry.operators.ranking import top_k
 from basketry.operators.spend import spend_by_user, user_copies
 from basketry.sources import payloads as pages
@@ -72,16 +72,37 @@ USER_PRODUCT_SCHEMA = T.StructType(
 )
 
 
+#: Batches after which the sums so far are folded into one table.
+FOLDED_EVERY = 50
+
+
+def _start_sums(
+    lines: DataFrame,
+    summed: Callable[[DataFrame], DataFrame],
+    schema: T.StructType,
+    sink: str,
+    checkpoint: str,
+    folded_every: int = FOLDED_EVERY,
+    **kw,
+) -> StreamingQuery:
+    """Write each batch's own sums; they add up to those of all lines, so no state is kept."""
+    spark = lines.sparkSession
+
+    def fold(batch_id: int) -> dict[str, DataFrame]:
+        if (batch_id + 1) % folded_every == 0:
+            changelog.fold(spark, sink, schema, batch_id)
+        return {}
+
+    return changelog.start(lines, sink, checkpoint, "append", transform=summed, after=fold, **kw)
+
+
 def start_spend_by_user(lines: DataFrame, users: DataFrame, products: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep total purchase value per user current as lines arrive."""
-    running = valued_line_stream(lines, users, products).groupBy("user_id").agg(
-        sum_or_zero("value").alias("total_purchase_value")
-    )
-    return changelog.start(running, sink, checkpoint, "update", **kw)
+    return _start_sums(lines, lambda batch: spend_by_user(batch, users, products), SPEND_SCHEMA, sink, checkpoint, **kw)
 
 
 def spend_by_user_result(spark: SparkSession, sink: str) -> DataFrame:
-    return changelog.read_latest(spark, sink, SPEND_SCHEMA, ["user_id"])
+    return changelog.read_summed(spark, sink, SPEND_SCHEMA)
 
 
 TOP_SCHEMA = T.StructType([*SPEND_SCHEMA.fields, T.StructField("rank", T.LongType())])
@@ -101,9 +122,9 @@ def start_top_spenders(
         return {"spend": spend_by_user(batch, users, products)}
 
     def ranked(batch_id: int) -> dict[str, DataFrame]:
-        parts = changelog.read_all(spark, f"{sink}/spend", SPEND_SCHEMA)
-        totals = parts.groupBy("user_id").agg(F.sum("total_purchase_value").alias("total_purchase_value"))
-        return {"top": top_k(totals, "total_purchase_value", k)}
+        if (batch_id + 1) % FOLDED_EVERY == 0:
+            changelog.fold(spark, f"{sink}/spend", SPEND_SCHEMA, batch_id)
+        return {"top": top_k(changelog.read_summed(spark, f"{sink}/spend", SPEND_SCHEMA), "total_purchase_value", k)}
 
     return changelog.start(lines, sink, checkpoint, "append", transform=summed, after=ranked, **kw)
 
@@ -117,30 +138,20 @@ def top_spenders_result(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_basket_matrix_long(lines: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep purchase-by-product line counts current as lines arrive."""
-    cells = (
-        lines.where(F.col("purchase_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy("purchase_id", "product_id")
-        .agg(F.count("quantity").alias("line_count"))
-    )
-    return changelog.start(cells, sink, checkpoint, "update", **kw)
+    return _start_sums(lines, basket_line_counts, BASKET_SCHEMA, sink, checkpoint, **kw)
 
 
 def basket_matrix_long_result(spark: SparkSession, sink: str) -> DataFrame:
-    return changelog.read_latest(spark, sink, BASKET_SCHEMA, ["purchase_id", "product_id"])
+    return changelog.read_summed(spark, sink, BASKET_SCHEMA)
 
 
 def start_user_product_matrix_long(lines: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep user-by-product summed quantities current as lines arrive."""
-    cells = (
-        lines.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy("user_id", "product_id")
-        .agg(sum_or_zero("quantity").alias("quantity"))
-    )
-    return changelog.start(cells, sink, checkpoint, "update", **kw)
+    return _start_sums(lines, user_product_quantities, USER_PRODUCT_SCHEMA, sink, checkpoint, **kw)
 
 
 def user_product_matrix_long_result(spark: SparkSession, sink: str) -> DataFrame:
-    return changelog.read_latest(spark, sink, USER_PRODUCT_SCHEMA, ["user_id", "product_id"])
+    return changelog.read_summed(spark, sink, USER_PRODUCT_SCHEMA)
 
 
 # --- platinum alerts -------------------------------------------------------
@@ -158,22 +169,17 @@ ALERT_STATE = T.StructType([T.StructField("running", T.LongType()), T.StructFiel
 def _alert(threshold: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         running, alerted = state.get if state.exists else (0, False)
-        frame = pd.concat(list(batches), ignore_index=True)
         out = []
-        if not frame.empty:
-            ticks = (
-                frame.assign(value=frame["value"].fillna(0).astype("int64"))
-                .groupby("received_at", sort=True)["value"]
-                .sum()
-            )
-            totals = ticks.cumsum() + running
-            if not alerted:
-                crossed = totals[totals >= threshold]
-                if len(crossed):
-                    out.append((int(key[0]), crossed.index[0], int(crossed.iloc[0])))
-                    alerted = True
-            running = int(totals.iloc[-1])
-        state.update((running, alerted))
+        if not alerted:  # nothing more is kept or summed for a user after the alert
+            arrivals = pd.Series(dtype="int64")
+            for frame in batches:
+                values = frame["value"].fillna(0).astype("int64").groupby(frame["received_at"]).sum()
+                arrivals = arrivals.add(values, fill_value=0).astype("int64") if len(arrivals) else values
+            totals = arrivals.sort_index().cumsum() + running
+            crossed = totals[totals >= threshold]
+            if len(crossed):
+                out.append((int(key[0]), crossed.index[0], int(crossed.iloc[0])))
+            state.update((int(totals.iloc[-1]) if len(totals) else running, bool(out)))
         yield pd.DataFrame(out, columns=["user_id", "crossed_at", "value_at_crossing"])
 
     return update
