@@ -34,8 +34,9 @@ class Rule:
 
 RULES = [
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
-    Rule("access", r"AKIA[A-Z0-9]+", 18),
-    Rule("hex", r"[0-9a-f]+", 16),
+    # A run of one class of characters is matched whole, so its length can stand in the expression.
+    Rule("access", r"AKIA[A-Z0-9]{14,}", 18),
+    Rule("hex", r"[0-9a-f]{16,}", 16),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 1),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 20),
@@ -146,8 +147,7 @@ def find_secrets(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
         chosen = staged(candidates(rows, indexed), "candidates")
         parts.append(_located(rows.join(chosen, "row"), indexed, lambda rule: F.array_contains("kinds", rule.kind)))
     if scanned:
-        # Runs of one class of characters are as long as the shortest value, or no match counts.
-        parts.append(_located(rows, scanned, lambda rule: F.col("text").rlike(rule.regex.removesuffix("+") + f"{{{rule.shortest}}}")))
+        parts.append(_located(rows, scanned, lambda rule: F.col("text").rlike(rule.regex)))
     number = F.array_position(F.array(*[F.lit(rule.kind) for rule in rules]), F.col("kind"))
     spans = (
         reduce(DataFrame.unionByName, parts)

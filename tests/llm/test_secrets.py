@@ -8,11 +8,14 @@ from basketry.llm import secrets
 ODD = [None, "", "token", "token=", "token=secret:abcdefghijklmnop", "🙂é PassWord \"= 'abcDEF123456xyz' deadbeefdeadbeef", "AKIAAKIA" + "Z9" * 9]
 ODD += ["secret: aaaaaaaaaaaa,token=bbbbbbbbbbbbb", "0123456789abcdef" * 5000 + " api_key=" + "x" * 50, "-----BEGIN RSA PRIVATE KEY-----", "ſecret=aaaaaaaaaaaaaaa"]
 
+#: Runs of any length; too short ones are dropped afterwards.
+ANY_LENGTH = {"access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+
 
 def expected(text):
     found = []
     for number, rule in enumerate(secrets.RULES, 1):
-        for m in re.finditer(rule.regex, text or "", re.ASCII):
+        for m in re.finditer(ANY_LENGTH.get(rule.kind, rule.regex), text or "", re.ASCII):
             if len(m[rule.value]) >= rule.shortest:
                 found.append((m.start(), number, rule.kind, m.end()))
     return sorted(found)
