@@ -44,7 +44,7 @@ def parse_csv_text(text: str, schema: T.StructType, source=None) -> list[tuple]:
     """Parse one whole CSV file into tuples in ``schema`` order.
 
     Columns bind by header name; a declared column missing from the header
-    is null.  A record with a different number of fields than the header
+    is null, and so is an empty integer, quoted or not.  A record with a different number of fields than the header
     raises, naming ``source``; so does a quote that is never closed.
     """
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
@@ -64,8 +64,8 @@ def parse_csv_text(text: str, schema: T.StructType, source=None) -> list[tuple]:
         row = []
         for name, pos, is_int in wanted:
             value = None if pos is None else record[pos]
-            if value is not None and is_int:
-                value = _to_int(value, name, source)
+            if is_int:
+                value = _to_int(value, name, source) if value else None
             row.append(value)
         rows.append(tuple(row))
     return rows
@@ -82,12 +82,9 @@ def parse_lake_files(files: DataFrame, schema: T.StructType, key: str = "file_id
     names = [f.name for f in out_schema.fields]
 
     def parse(batches):
-        for batch in batches:
-            rows = []
-            for file_key, text in zip(batch[key], batch[content]):
-                file_key = None if pd.isna(file_key) else int(file_key)
-                for record in parse_csv_text(text or "", schema, file_key):
-                    rows.append((file_key, *record))
+        for file_key, text in ((k, t) for batch in batches for k, t in zip(batch[key], batch[content])):
+            file_key = None if pd.isna(file_key) else int(file_key)
+            rows = [(file_key, *record) for record in parse_csv_text(text or "", schema, file_key)]
             frame = pd.DataFrame(rows, columns=names)
             for f in out_schema.fields:
                 if isinstance(f.dataType, T.LongType):
