@@ -115,6 +115,16 @@ def decide(counts: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.nda
     return cost.argmin(axis=1), 1 / belief.sum(axis=1)
 
 
+def has_letter(text: str = "text"):
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
+def has_full_evidence(text: str = "text"):
+    """Whether a text has the n-grams that make a classifier fully sure; each ASCII letter and each byte beyond ASCII gives one."""
+    return F.octet_length(F.regexp_replace(text, r"[\x00-\x7F&&[^A-Za-z]]+", "")) >= FULL_EVIDENCE
+
+
 def predict(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``documents`` with ``language``, ``score`` (0 to 1) and ``ambiguous``, which replace columns of these names."""
     kept = documents.drop("language", "score", "ambiguous", "has_letter")
@@ -129,7 +139,7 @@ def predict(documents: DataFrame, model: LanguageModel, text: str = "text") -> D
             )
 
     schema = kept.limit(0).withColumns({"language": F.lit(""), "score": F.lit(0.0)}).schema
-    known = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    known = has_letter(text)
     return (
         kept.mapInArrow(run, schema)
         .withColumn("language", F.when(known, F.col("language")).otherwise(UNKNOWN))

@@ -15,9 +15,15 @@ from basketry.session import run_folder, staged
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is ambiguous."""
+    """Drop documents without letters and those that are ambiguous though long enough to tell their language.
+
+    Without any labelled document no language can be told, and all documents with a letter stay.
+    """
     model = language.fit(docs.where(~jobs.held_out()), "lang")
-    return language.predict(docs, model).where(~F.col("ambiguous")).select(docs.columns)
+    if not model.languages:
+        return docs.where(language.has_letter())
+    unclear = F.col("ambiguous") & language.has_full_evidence()
+    return language.predict(docs, model).where(language.has_letter() & ~unclear).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

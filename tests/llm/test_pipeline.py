@@ -1,3 +1,6 @@
+import random
+import zlib
+
 import corpus_pipeline
 from basketry.session import run_folder
 
@@ -14,3 +17,21 @@ def test_stages_drop_what_they_should(spark):
     ids = sorted(r["doc_id"] for r in kept)
     assert len(set(ids)) == len(ids) and not set(ids) & {100, 102, 103, 104} and {3, 5} <= set(ids)
     assert all(r["lossless"] and r["token_ids"] for r in kept)
+
+
+def test_clean_documents_stay_without_labels(spark):
+    draw = random.Random(3)
+    docs = [(i, " ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(60)), None) for i in range(40)]
+    folder = run_folder(spark, "tables")
+    spark.createDataFrame(docs + [(90, "12 !", None), (91, None, None)], "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, "nothing of this occurs")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()) == list(range(40))
+
+
+def test_short_documents_stay_and_long_ambiguous_ones_go(spark):
+    learned = [i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 4 != 2][:40]  # both languages with equal weight
+    docs = [(i, ["kato mire ", "pulu seff "][n % 2] * 9, ["aa", "bb"][n % 2]) for n, i in enumerate(learned)]
+    docs += [(50, "xyz", None), (51, "é", None), (52, "xyz " * 40, None), (53, "...", None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.identify_language(spark, frame, "").collect()}
+    assert kept == {*learned, 50, 51}
