@@ -87,16 +87,16 @@ def _joined(spans):
     )
 
 
-def _span_columns(found: DataFrame, base: list[str]) -> DataFrame:
-    """Counts and a digest of the spans of the ``base`` kinds, and all spans as text."""
+def _span_columns(found: DataFrame, base: list[str], by_pattern=lambda s: F.lit(True)) -> DataFrame:
+    """Counts and a digest of the spans of the ``base`` kinds that patterns found, and all spans as text."""
 
     def count(kind: str):
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("spans", lambda s: (s["kind"] == kind) & by_pattern(s))).cast("long").alias(f"n_{kind}")
 
     return found.select(
         F.col("id").alias("doc_id"),
         *map(count, base),
-        F.sha2(_joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        F.sha2(_joined(F.filter("spans", lambda s: s["kind"].isin(base) & by_pattern(s))), 256).alias("base_sha256"),
         _joined(F.col("spans")).alias("spans"),
     )
 
@@ -115,7 +115,7 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds addresses, card numbers and phone numbers."""
     found = personal_data.find_personal_data(read_documents(spark, folder))
-    return _span_columns(found, personal_data.KINDS)
+    return _span_columns(found, personal_data.KINDS, lambda s: s["marked"])
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

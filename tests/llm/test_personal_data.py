@@ -53,3 +53,17 @@ def test_repeated_mentions_without_their_mark(spark):
     assert got[2] == got[3] == got[4] == []
     assert len(got[5]) == 5001
     assert pii.find_personal_data(frame.limit(0)).count() == 0
+
+
+def test_parts_of_marked_mentions(spark):
+    texts = [
+        "Call +1 (017) 555-7713 today. In 2020 (017) 555-7713 was free, and 555-7714 too.",
+        "Write to annasmith@x.example, or ask annasmith at the desk.",
+        "Mail info@x.example for info about it.",
+        *["Mail a.b@x.example, the info is there, info for all"] * 200,
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["id"]: [(texts[r["id"]][s["start"] : s["end"]], s["marked"]) for s in r["spans"]] for r in pii.find_personal_data(frame).collect()}
+    assert got[0] == [("+1 (017) 555-7713", True), ("(017) 555-7713", False)]
+    assert got[1] == [("annasmith@x.example", True), ("annasmith", False)]
+    assert got[2] == [("info@x.example", True)]
