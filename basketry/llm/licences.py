@@ -3,13 +3,19 @@
 A text is cut into sentences, which are compared in a normal form (lower-case letters
 and digits, single spaces) with the known sentences of licences.  What is left of a text
 is a short sequence of sentence names; a licence is found where one of its rules
-occurs in it, in order and without another known sentence in between.
+occurs in it, in order and without another known sentence in between.  Comment marks
+at the start of lines don't count, so headers of source files are found as well.
+
+The full text of a GNU licence ends with a sample notice, so it shows the licence
+both with and without later versions.
 
 All steps are DataFrame operations.  A null or empty text has no licence.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +35,7 @@ SENTENCES = {
     " persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or substantial"
     " portions of the Software.",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-free": "This program is free software:",
-    "gpl3-or-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published"
-    " by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "by-notice": "Licensed under CC BY 4.0.",
     "by-sa-notice": "Licensed under CC BY-SA 4.0.",
@@ -44,6 +47,17 @@ SENTENCES = {
     " following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
     " products derived from this software without specific prior written permission.",
+    "apache-text": '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1'
+    " through 9 of this document.",
+    "mpl2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "mpl2-text": "Mozilla Public License Version 2.0",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+    " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-old-grant": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby"
+    " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+    " granted.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
 #: Licences by SPDX identifier, each with the sentence sequences that show it.
@@ -53,17 +67,54 @@ RULES = [
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant", "mit-condition"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl3-or-later"]),
     ("CC-BY-NC-4.0", ["by-nc-notice"]),
     ("CC-BY-4.0", ["by-notice"]),
     ("CC-BY-SA-4.0", ["by-sa-notice"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("Apache-2.0", ["apache-text"]),
+    ("MPL-2.0", ["mpl2-header"]),
+    ("MPL-2.0", ["mpl2-text"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-old-grant"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense"]),
 ]
 
+#: GNU licences: short name, SPDX identifier without its ending, title, version, and date of the full text.
+GNU = [
+    ("gpl2", "GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("gpl3", "GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("lgpl21", "LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("lgpl3", "LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("agpl3", "AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+]
+for _name, _licence, _title, _version, _date in GNU:
+    _terms = f"you can redistribute it and/or modify it under the terms of the {_title}"
+    _publisher = "as published by the Free Software Foundation"
+    _family = _name.rstrip("0123456789")
+    SENTENCES |= {
+        f"{_name}-text": f"{_title} Version {_version}, {_date}",
+        f"{_name}-or-later": f"{_terms} {_publisher}, either version {_version} of the License, or (at your option) any later version.",
+        f"{_name}-only": f"{_terms} version {_version} {_publisher}.",
+        f"{_name}-only-after": f"{_terms} {_publisher}, version {_version} of the License.",
+        f"{_name}-notice": f"This work is licensed under the {_title}, version {_version}.",
+        # With a semicolon after the publisher, the version is a sentence of its own.
+        f"{_family}-terms": f"{_terms} {_publisher};",
+        f"gnu-{_version}-or-later": f"either version {_version} of the License, or (at your option) any later version.",
+        f"gnu-{_version}-only": f"version {_version} of the License.",
+    }
+    RULES += [(f"{_licence}-only", [f"{_name}-{_end}"]) for _end in ("text", "only", "only-after", "notice")]
+    RULES += [(f"{_licence}-only", [f"{_family}-terms", f"gnu-{_version}-only"])]
+    RULES += [(f"{_licence}-or-later", _names) for _names in ([f"{_name}-or-later"], [f"{_family}-terms", f"gnu-{_version}-or-later"])]
+
+#: Words with a capital inside known sentences; a line that starts with one may go on with a sentence.
+_INNER = sorted({word for text in SENTENCES.values() for word in re.findall(r"(?<=\s)\W*([A-Z][a-z]+)", text)})
+#: What stands before the text of a comment line or a quoted one.
+COMMENT_MARK = r"(?m)^[ \t#*;%/|>]+|^[ \t]*(?:--+|<!--+)[ \t]*"
+
 #: A sentence ends with a stop before white space, at an empty line, or before a line that starts like a sentence.
-BOUNDARY = r"(?<=[.;:!?])\s+|\n\s*\n|\n\s*(?=\p{Lu}\p{Ll})"
+BOUNDARY = rf"(?<=[.;:!?])\s+|\n\s*\n|\n\s*(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(_INNER)})\b)"
 
 
 def normalised(sentence):
@@ -85,7 +136,7 @@ def find_licences(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     rows = documents.select(row_number().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
     found = (
-        rows.select("row", F.posexplode(F.split("text", BOUNDARY)).alias("place", "part"))
+        rows.select("row", F.posexplode(F.split(F.regexp_replace("text", COMMENT_MARK, ""), BOUNDARY)).alias("place", "part"))
         .select("row", "place", normalised("part").alias("sentence"))
         .join(F.broadcast(known_sentences(documents.sparkSession)), "sentence")  # as long as SENTENCES
         .groupBy("row")
