@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.hashing import SpanHasher, blocks, mix, winnow, word_spans
-from basketry.llm.tables import row_number
+from basketry.llm.tables import ROW, numbered
 from basketry.session import staged
 
 SPAN = 13
@@ -89,12 +89,10 @@ def _fingerprint_rows(span: int, lengths: list[int] | None):
 
 
 def _fingerprints(texts: DataFrame, id_col: str, text_col: str, span: int, lengths: list[int] | None) -> DataFrame:
-    rows = texts.select(
-        row_number().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
-    )
+    rows = numbered(texts, id=id_col, text=text_col)
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
-        _fingerprint_rows(span, lengths), f"row long, id {kind}, start long, length int, mark long, windows array<long>"
+        _fingerprint_rows(span, lengths), f"row {ROW}, id {kind}, start long, length int, mark long, windows array<long>"
     )
 
 

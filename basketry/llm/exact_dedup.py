@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import row_number
+from basketry.llm.tables import numbered
 from basketry.session import staged
 
 
@@ -47,10 +47,8 @@ class DigestIndex:
         ``group_size`` counts the batch's rows with this text.
         """
         rows = staged(
-            documents.select(
-                row_number().alias("row"),
-                F.col(doc_id).alias("id"),
-                F.unhex(F.sha2(normalised(F.col(text)), 256)).alias("digest"),
+            numbered(documents, id=doc_id, text=text).select(
+                "row", "id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest")
             ),
             "digests",
         )

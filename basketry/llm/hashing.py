@@ -25,7 +25,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tu
     them.  A null text counts as empty.
     """
     for batch in batches:
-        column = pc.fill_null(batch.column(text), "").cast(pa.large_binary())
+        column = pc.fill_null(batch.column(text).cast(pa.large_binary()), b"")
         size = np.asarray(pc.binary_length(column)).astype(np.int64)
         total = np.concatenate([[0], np.cumsum(size)])
         begin = 0
@@ -85,8 +85,11 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each window of ``width`` hashes, the place of its smallest one (the leftmost of equals)."""
-    low = np.uint64((1 << max(1, len(hashes).bit_length())) - 1)
+    """For each window of ``width`` hashes, the place of its smallest one (the leftmost of equals).
+
+    Only the upper half of a hash counts, so that equal windows agree wherever they stand.
+    """
+    low = np.uint64((1 << 32) - 1)
     place = np.arange(len(hashes), dtype=np.uint64)
     return (sliding_min((hashes & ~low) | place, width) & low).astype(np.int64)
 

@@ -127,7 +127,7 @@ def has_full_evidence(text: str = "text"):
 
 def predict(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``documents`` with ``language``, ``score`` (0 to 1) and ``ambiguous``, which replace columns of these names."""
-    kept = documents.drop("language", "score", "ambiguous", "has_letter")
+    kept = documents.drop("language", "score", "ambiguous")
     names = kept.columns
 
     def run(batches):

@@ -19,7 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import row_number
+from basketry.llm.tables import numbered
 from basketry.session import staged
 
 #: Known sentences of licence notices and texts, by name.
@@ -134,7 +134,7 @@ def find_licences(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     identifiers found, sorted.  A rule that is part of a longer one found with it
     still counts.
     """
-    rows = documents.select(row_number().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = numbered(documents, id=doc_id, text=text)
     found = (
         rows.select("row", F.posexplode(F.split(F.regexp_replace("text", COMMENT_MARK, ""), BOUNDARY)).alias("place", "part"))
         .select("row", "place", normalised("part").alias("sentence"))

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.hashing import blocks
-from basketry.llm.tables import row_number
+from basketry.llm.tables import ROW, numbered
 
 KINDS = ["email", "ip", "card", "phone"]
 #: The label of mentions that are no personal data.
@@ -81,7 +81,7 @@ def marked(text: str) -> list[tuple[int, int, int]]:
         if start < m.start():
             found.append((start, 0, m.end()))
             free = m.end()
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.groups())]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m.groups())]
     for m in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", m[0])
         if 12 <= len(digits) <= 19 and luhn(digits):
@@ -250,7 +250,7 @@ def find_personal_data(documents: DataFrame, field: Field | None = None, doc_id:
     ``documents`` unless it is given.
     """
     field = learn(documents, text) if field is None else field
-    rows = documents.select(row_number().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = numbered(documents, id=doc_id, text=text)
 
     def run(batches):
         for batch, _, _ in blocks(batches):
@@ -261,4 +261,4 @@ def find_personal_data(documents: DataFrame, field: Field | None = None, doc_id:
             kind = pa.list_(pa.struct([("start", pa.int32()), ("number", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("marked", pa.bool_())]))
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), pa.array(spans, kind)], names=["row", "id", "spans"])
 
-    return rows.mapInArrow(run, f"row long, id {rows.schema['id'].dataType.simpleString()}, spans {SPAN_TYPE}")
+    return rows.mapInArrow(run, f"row {ROW}, id {rows.schema['id'].dataType.simpleString()}, spans {SPAN_TYPE}")

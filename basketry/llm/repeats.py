@@ -11,8 +11,9 @@ takes part in what follows.  The others are sorted in blocks of bounded size: th
 that are smaller than their successors directly, the rest by scanning the buckets of
 their first bytes.  Neighbours in that order that agree in ``length`` bytes repeat.
 
-Stretches of a very frequent gram are dealt to several blocks.  There, the strings
-that are new to a block are compared between blocks by their hash.
+A very frequent gram may have more stretches than a block can hold.  They are cut into parts and
+filed again under a longer gram, which all strings of a part share, and once more where that
+is frequent too.  Parts that equal another one, and those that stand alone, need no sorting.
 
 A null text is empty.  Texts shorter than ``length`` stay whole.  Repeated rows are copies
 of each other, so both go.
@@ -20,26 +21,30 @@ of each other, so both go.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.hashing import SpanHasher, blocks, winnow
-from basketry.llm.tables import row_number
+from basketry.llm.hashing import SpanHasher, blocks, mix, winnow
+from basketry.llm.tables import ROW, numbered
 from basketry.session import staged
 
 LENGTH = 200
 GRAM = 40
 #: Bytes of text that are sorted together, about.
 SORTED_AT_ONCE = 1 << 18
-#: Stretches of one gram that are sorted together.
+#: Different stretches of one gram that are sorted together; more are filed again under longer grams.
 TOGETHER = 800
+#: Parts into which a stretch is cut then.
+PARTS = 4
 
 
 def _stretch_rows(length: int, gram: int):
-    """Arrow function: a row for each stretch; it begins at byte ``start`` and holds ``strings`` strings."""
+    """Arrow function: a row for each stretch; it begins at byte ``start``, holds ``strings`` strings, and their gram stands ``at`` a byte."""
 
     def run(batches):
         for batch, data, offsets in blocks(batches):
@@ -59,10 +64,11 @@ def _stretch_rows(length: int, gram: int):
                     batch.column("row").take(pa.array(text_of[head])),
                     pa.array((head - offsets[text_of[head]]).astype(np.int32)),
                     pa.array(strings.astype(np.int32)),
+                    pa.array((chosen[head] - offsets[text_of[head]]).astype(np.int32)),
                     pa.array(grams[chosen[head]].view(np.int64)),
                     pa.array(bytes_of(head, head + strings + length - 1).view(np.int64)),
                 ],
-                names=["row", "start", "strings", "gram", "whole"],
+                names=["row", "start", "strings", "at", "gram", "whole"],
             )
 
     return run
@@ -96,8 +102,8 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def repeated_starts(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the strings at ``starts`` (a mask over ``text``) occur twice, and which are the first of their kind."""
+def repeated_starts(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Which of the strings at ``starts`` (a mask over ``text``) occur twice."""
     order = suffix_order(text, length)
     order = order[starts[order]]
     windows = np.lib.stride_tricks.sliding_window_view(text, length)
@@ -106,46 +112,41 @@ def repeated_starts(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[
     for at in range(1, len(order), 1 << 16):
         part = slice(at, at + (1 << 16))
         same[part] = (windows[order[part]] == windows[order[at - 1 : at - 1 + len(order[part])]]).all(axis=1)
-    repeated, first = np.zeros(len(text), bool), np.zeros(len(text), bool)
+    repeated = np.zeros(len(text), bool)
     repeated[order] = same | np.append(same[1:], False)
-    first[order] = ~same
-    return repeated, first
+    return repeated
 
 
 def _sort_blocks(length: int):
-    """Arrow function over stretches ordered by group: the repeated spans, and the strings to compare between blocks."""
+    """Arrow function over stretches ordered by gram: the spans that repeat, sorted in blocks of whole grams."""
+    schema = pa.schema([("row", pa.struct([("file", pa.int64()), ("place", pa.int64())])), ("start", pa.int32()), ("end", pa.int32())])
 
     def solve(rows: list[dict]):
         text = np.frombuffer(b"".join(r["piece"] for r in rows), np.uint8)
-        ends = np.cumsum([len(r["piece"]) for r in rows])
-        begins = ends - [len(r["piece"]) for r in rows]
+        begins = np.cumsum([0, *[len(r["piece"]) for r in rows]])
         starts = np.zeros(len(text), bool)
         for begin, r in zip(begins, rows):
             starts[begin : begin + r["strings"]] = True
-        repeated, first = repeated_starts(text, starts, length)
-        hashes = SpanHasher(text).every(length).view(np.int64) if any(r["parts"] > 1 for r in rows) else None
+        repeated = repeated_starts(text, starts, length)
+        found = []
         for begin, r in zip(begins, rows):
-            own = repeated[begin : begin + r["strings"]]
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], own, [False]]).astype(np.int8)))
-            spans = [] if r["copies"] > 1 else [{"start": r["start"] + int(a), "end": r["start"] + int(b) - 1 + length} for a, b in zip(edges[::2], edges[1::2])]
-            news = np.flatnonzero(first[begin : begin + r["strings"]]) if r["parts"] > 1 else []
-            if len(spans) or len(news):
-                yield {"row": r["row"], "spans": spans, "new": [{"at": r["start"] + int(i), "string": int(hashes[begin + i])} for i in news]}
+            if r["copies"] == 1:
+                edges = np.flatnonzero(np.diff(repeated[begin : begin + r["strings"]], prepend=False, append=False))
+                found += [{"row": r["row"], "start": r["start"] + int(a), "end": r["start"] + int(b) - 1 + length} for a, b in zip(edges[::2], edges[1::2])]
+        return pa.RecordBatch.from_pylist(found, schema)
 
     def run(batches):
-        held, size, group = [], 0, None
-        schema = pa.schema([("row", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("new", pa.list_(pa.struct([("at", pa.int32()), ("string", pa.int64())])))])
+        held, size, gram = [], 0, None
         for batch in batches:
             for r in batch.to_pylist():
-                key = (r["gram"], r["part"])
-                if key != group and size > SORTED_AT_ONCE:
-                    yield pa.RecordBatch.from_pylist(list(solve(held)), schema)
+                if r["gram"] != gram and size > SORTED_AT_ONCE:
+                    yield solve(held)
                     held, size = [], 0
-                group = key
+                gram = r["gram"]
                 held.append(r)
                 size += len(r["piece"])
         if held:
-            yield pa.RecordBatch.from_pylist(list(solve(held)), schema)
+            yield solve(held)
 
     return run
 
@@ -167,48 +168,87 @@ def _cut_pieces(length: int):
     return run
 
 
-def repeated_spans(rows: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
-    """``row, start, end``: byte spans that cover every repeated string in ``row, text``; they may overlap."""
-    stretches = rows.select("row", "text").mapInArrow(
-        _stretch_rows(length, gram), "row long, start int, strings int, gram long, whole long"
-    )
+def _refile(length: int, width: int):
+    """Arrow function: cut stretches into parts whose strings hold a longer gram.
+
+    A string is filed under its gram's distance from its begin.  ``width`` neighbouring distances
+    make a part, and the bytes that all strings of the part share are its new gram.
+    """
+
+    def run(batches):
+        for batch, data, offsets in blocks(batches, "piece"):
+            start, strings, at = (np.asarray(batch.column(name)).astype(np.int64) for name in ("start", "strings", "at"))
+            far = at - start
+            lowest = (far - strings + 1) // width
+            count = far // width - lowest + 1
+            of = np.repeat(np.arange(len(far)), count)
+            part = lowest[of] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+            nearest, farthest = far[of] - part * width, far[of] - (part + 1) * width + 1
+            begin, end = np.maximum(farthest, 0), np.minimum(nearest + 1, strings[of])
+            bytes_of, base = SpanHasher(data), offsets[of]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("row").take(pa.array(of)),
+                    pa.array((start[of] + begin).astype(np.int32)),
+                    pa.array((end - begin).astype(np.int32)),
+                    pa.array(at[of].astype(np.int32)),
+                    pa.array(mix(bytes_of(base + nearest, base + farthest + length) + part.astype(np.uint64)).view(np.int64)),
+                    pa.array(bytes_of(base + begin, base + end - 1 + length).view(np.int64)),
+                    pa.array([data[a:b].tobytes() for a, b in zip(base + begin, base + end - 1 + length)], pa.binary()),
+                ],
+                names=["row", "start", "strings", "at", "gram", "whole", "piece"],
+            )
+
+    return run
+
+
+def _compared(stretches: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of the stretches that are equal as a whole, and one of each kind of stretch whose gram has several kinds.
+
+    The latter have ``copies`` of the same kind and ``kinds`` under their gram.
+    """
     shared = staged(stretches.groupBy("gram").count().where("count > 1").select("gram"), "shared-grams")
     stretches = staged(stretches.join(shared, "gram"), "shared-stretches")
-    wholes = staged(
-        stretches.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "strings")).alias("first")),
-        "distinct-stretches",
-    )
-    end = F.col("start") + F.col("strings") + (length - 1)
+    first = F.min(F.struct(*[c for c in stretches.columns if c not in ("gram", "whole")])).alias("first")
+    wholes = staged(stretches.groupBy("gram", "whole").agg(F.count("*").alias("copies"), first), "distinct-stretches")
     equal = stretches.join(wholes.where("copies > 1").select("gram", "whole"), ["gram", "whole"], "left_semi").select(
-        "row", "start", end.alias("end")
-    )
-    differing = staged(
-        wholes.groupBy("gram").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"), F.count("*").alias("n")).where("n > 1").drop("n"),
-        "differing-grams",
+        "row", "start", (F.col("start") + F.col("strings") + (length - 1)).alias("end")
     )
-    wanted = wholes.join(differing, "gram").select(
-        "first.row",
-        F.struct("first.start", "first.strings", "gram", F.pmod("whole", "parts").alias("part"), "parts", "copies").alias("stretch"),
+    differing = staged(wholes.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1"), "differing-grams")
+    return equal, wholes.join(differing, "gram").select("gram", "copies", "kinds", "first.*")
+
+
+def repeated_spans(rows: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+    """``row, start, end``: byte spans that cover every repeated string in ``row, text``; they may overlap."""
+    stretches = rows.select("row", "text").mapInArrow(
+        _stretch_rows(length, gram), f"row {ROW}, start int, strings int, at int, gram long, whole long"
     )
+    equal, differing = _compared(stretches, length)
+    wanted = differing.select("row", F.struct("start", "strings", "at", "gram", "copies", "kinds").alias("stretch"))
     wanted = staged(wanted.groupBy("row").agg(F.collect_list("stretch").alias("wanted")), "wanted-stretches")
-    pieces = (
+    pieces = staged(
         rows.select("row", "text")
         .join(wanted, "row")
-        .mapInArrow(_cut_pieces(length), "row long, start int, strings int, gram long, part long, parts long, copies long, piece binary")
-    )
-    parts = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    found = staged(
-        pieces.repartition(parts, "gram", "part")
-        .sortWithinPartitions("gram", "part")
-        .mapInArrow(_sort_blocks(length), "row long, spans array<struct<start:int,end:int>>, new array<struct<at:int,string:long>>"),
-        "sorted-stretches",
-    )
-    new = found.where("size(new) > 0").select("row", F.explode("new").alias("new")).select("row", "new.*")
-    again = new.groupBy("string").count().where("count > 1")
-    between = new.join(staged(again, "strings-in-several-blocks"), "string", "left_semi").select(
-        "row", F.col("at").alias("start"), (F.col("at") + length).alias("end")
+        .mapInArrow(_cut_pieces(length), f"row {ROW}, start int, strings int, at int, gram long, copies long, kinds long, piece binary"),
+        "pieces",
     )
-    return equal.unionByName(found.select("row", F.inline("spans"))).unionByName(between)
+    found, sortable, width = [equal], [], length - gram + 1
+    while True:
+        sortable.append(pieces.where(F.col("kinds") <= TOGETHER).select("row", "start", "strings", "gram", "copies", "piece"))
+        crowded = pieces.where(F.col("kinds") > TOGETHER)
+        if width == 1 or crowded.isEmpty():
+            break
+        width = -(-width // PARTS)
+        parts = crowded.mapInArrow(
+            _refile(length, width), f"row {ROW}, start int, strings int, at int, gram long, whole long, piece binary"
+        )
+        equal, differing = _compared(parts, length)
+        found.append(equal)
+        pieces = staged(differing, "longer-grams")
+    tasks = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pieces = reduce(DataFrame.unionByName, sortable).repartition(tasks, "gram").sortWithinPartitions("gram")
+    found.append(pieces.mapInArrow(_sort_blocks(length), f"row {ROW}, start int, end int"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -216,7 +256,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     ``kept`` has the remaining bytes, which may begin or end inside a character.
     """
-    rows = documents.select(row_number().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = numbered(documents, id=doc_id, text=text)
     spans = repeated_spans(rows, length).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches):

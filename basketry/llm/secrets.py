@@ -20,7 +20,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import row_number
+from basketry.llm.tables import numbered
 from basketry.session import staged
 
 
@@ -139,7 +139,7 @@ def find_secrets(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     ``number`` is the place of the kind in ``rules``.
     """
-    rows = documents.select(row_number().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = numbered(documents, id=doc_id, text=text)
     indexed = [rule for rule in rules if trigram_query(rule.regex)]
     scanned = [rule for rule in rules if rule not in indexed]
     parts = []

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from basketry.operators.graph import connected_components
-from basketry.llm.tables import row_number
+from basketry.llm.tables import ROW, numbered
 from basketry.session import staged
 
 SHINGLE_WORDS = 3
@@ -67,8 +67,8 @@ def with_fingerprints(documents: DataFrame, doc_id: str = "doc_id", text: str =
             prints = np.array([fingerprint(t.as_py(), words) for t in texts], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), pa.array(prints.view(np.int64))], names=["row", "id", "fingerprint"])
 
-    rows = documents.select(row_number().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"row long, id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
+    rows = numbered(documents, id=doc_id, text=text)
+    return rows.mapInArrow(run, f"row {ROW}, id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
 
 
 def syndrome(words: np.ndarray) -> np.ndarray:

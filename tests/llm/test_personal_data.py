@@ -67,3 +67,10 @@ def test_parts_of_marked_mentions(spark):
     assert got[0] == [("+1 (017) 555-7713", True), ("(017) 555-7713", False)]
     assert got[1] == [("annasmith@x.example", True), ("annasmith", False)]
     assert got[2] == [("info@x.example", True)]
+
+
+def test_long_runs_of_digits():
+    zeros = "0" * 5000
+    assert pii.marked(f"{zeros}.1.1.1") == [(0, 1, 5006)]
+    assert pii.marked(f"{zeros}7.1.1.1 1.2.3.{zeros}") == [(0, 1, 5007), (5008, 1, 10014)]
+    assert pii.marked("9" * 5000 + ".1.1.1") == []

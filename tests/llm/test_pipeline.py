@@ -35,3 +35,23 @@ def test_short_documents_stay_and_long_ambiguous_ones_go(spark):
     frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
     kept = {r["doc_id"] for r in corpus_pipeline.identify_language(spark, frame, "").collect()}
     assert kept == {*learned, 50, 51}
+
+
+def test_extra_columns_come_out_unchanged(spark):
+    docs = [(i, f"some words of text number {i}", "en", "x", i, 0.5 * i) for i in range(20)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, has_letter string, language long, score double")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, frame, "")
+        assert kept.columns == frame.columns and sorted(map(tuple, kept.collect())) == docs
+
+
+def test_empty_tables_and_very_long_texts(spark):
+    folder = run_folder(spark, "tables")
+    kind = "doc_id long, text string, lang string"
+    spark.createDataFrame([], kind).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0
+    draw = random.Random(5)
+    long = " ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(200_000))
+    spark.createDataFrame([(1, long, "en"), (2, "a short text", "en")], kind).write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+    assert {r["doc_id"]: r["lossless"] for r in corpus_pipeline.run(spark, folder).collect()} == {1: True, 2: True}

@@ -29,7 +29,7 @@ def test_suffix_order():
             assert [text[i : i + 200] for i in order] == sorted(text[i : i + 200] for i in range(size))
 
 
-@pytest.mark.parametrize("together", [800, 3])
+@pytest.mark.parametrize("together", [800, 3, 1])
 def test_same_bytes_as_counting_every_string(spark, monkeypatch, together):
     monkeypatch.setattr(repeats, "TOGETHER", together)
     draw = random.Random(together)
