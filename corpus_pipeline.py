@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import byte_bpe, decontamination, exact_dedup, jobs, language, simhash
-from basketry.llm.tables import read_documents, without_rows
+from basketry.llm.tables import from_files, numbered, read_documents, without_rows
 from basketry.session import run_folder, staged
 
 
@@ -19,21 +19,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Without any labelled document no language can be told, and all documents with a letter stay.
     """
+    docs = from_files(docs)
     model = language.fit(docs.where(~jobs.held_out()), "lang")
     if not model.languages:
         return docs.where(language.has_letter())
     unclear = F.col("ambiguous") & language.has_full_evidence()
-    return language.predict(docs, model).where(language.has_letter() & ~unclear).select(docs.columns)
+    rejected = language.predict(numbered(docs, text="text"), model).where(~language.has_letter() | unclear)
+    return without_rows(docs, staged(rejected.select("row"), "rejected"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal text, keep the first."""
+    docs = from_files(docs)
     index = exact_dedup.DigestIndex(spark, run_folder(spark, "digest-index"))
     return without_rows(docs, index.add(docs).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id."""
+    docs = from_files(docs)
     groups = staged(simhash.near_duplicates(docs), "near-duplicates")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("id"), "id", "row"))["row"].alias("row"))
     return without_rows(docs, groups.join(first, "row", "left_anti"))
@@ -41,6 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
+    docs = from_files(docs)
     found = decontamination.find_contamination(docs, read_documents(spark, sf_dir, "benchmark"))
     return without_rows(docs, found.where(decontamination.is_contaminated()))
 
