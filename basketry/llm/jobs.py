@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, decontamination, exact_dedup, language, licences, personal_data, quality, repeats, secrets, simhash
+from basketry.llm import (
+    byte_bpe,
+    decontamination,
+    exact_dedup,
+    language,
+    licences,
+    lines,
+    manifest,
+    periodic,
+    personal_data,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+)
 from basketry.llm.tables import read_documents
 from basketry.session import run_folder
 
@@ -123,3 +137,45 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(read_documents(spark, folder)).select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that an earlier document holds too."""
+    return lines.drop_shared_lines(read_documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """The runs of repeated words in each document, the one with the most repeats, and a digest of the text without repeats."""
+    found = periodic.collapse_runs(documents)
+    # Equal shares of whole numbers are equal doubles, so ties are exact.
+    in_order = lambda run: F.struct(
+        (run["length"] / run["period"]).alias("times"), (-run["start"]).alias("early"), (-run["period"]).alias("short"), run["length"].alias("length")
+    )
+    best = found.withColumn("best", F.array_max(F.transform("runs", in_order)))
+    start, length, period = -F.col("best.early"), F.col("best.length"), -F.col("best.short")
+    row = lambda run: F.concat(run["start"].cast("string"), F.lit(","), run["length"].cast("string"), F.lit(","), run["period"].cast("string"), F.lit("\n"))
+    return best.select(
+        F.col("id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(length * 1000 / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", row), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def checked_witnesses(documents: DataFrame, leaf: Column, received: Column) -> DataFrame:
+    """Each document's place in the manifest of ``documents``, and whether the copy that was ``received`` of it fits there."""
+    proven = manifest.witnesses(documents.withColumn("_received", received), leaf, also=("_received",))
+    return proven.select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        manifest.witness_digest(F.col("witness")).alias("proof_sha256"),
+        manifest.folded(F.col("_received"), F.col("witness")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
