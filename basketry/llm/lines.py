@@ -86,6 +86,7 @@ def drop_shared_lines(
         "dropped-lines",
     )
     types = {field.name: field.dataType.simpleString() for field in rows.schema}
-    return rows.join(dropped, "row", "left").mapInArrow(
+    # Lists of places take little room in a file but much in memory, so they are never broadcast by their file's size.
+    return rows.join(dropped.hint("merge"), "row", "left").mapInArrow(
         _cut, f"row {types['row']}, id {types['id']}, kept string, n_lines long, n_dropped long"
     )
