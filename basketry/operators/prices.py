@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import line_value
+from basketry.operators.asof import as_of_join
 from basketry.operators.spend import user_copies
 from basketry.sources.payloads import extract_records
 
@@ -40,24 +41,15 @@ def spend_at_past_prices(lines: DataFrame, users: DataFrame, products: DataFrame
     """Spend per user at the prices of the purchase time and at current ones.
 
     ``user_id, past_value, current_value``.  A line bought at a time that ``history`` does
-    not cover is valued at the current price.  Periods of a product don't overlap, so each
-    line meets one at most.
+    not cover is valued at the current price.  The periods of a product leave no gaps.
     """
     prices = products.where(F.col("product_id").isNotNull()).select("product_id", "price")
-    periods = history.select(F.col("product_id").alias("dated_product"), F.col("price").alias("past_price"), "valid_from", "valid_to")
-    held = (
-        (F.col("product_id") == F.col("dated_product"))
-        & (F.col("purchased_at") >= F.col("valid_from"))
-        & (F.col("valid_to").isNull() | (F.col("purchased_at") < F.col("valid_to")))
+    valued = lines.join(prices, "product_id").select("product_id", "purchased_at", "user_id", "quantity", "price")
+    dated = as_of_join(
+        valued, history.withColumnRenamed("price", "past_price"), "product_id", "purchased_at", "valid_from", ["past_price"]
     )
-    sums = (
-        lines.join(prices, "product_id")
-        .join(periods, held, "left")
-        .groupBy("user_id")
-        .agg(
-            F.sum(line_value(price=F.coalesce("past_price", "price"))).alias("past"),
-            F.sum(line_value()).alias("current"),
-        )
+    sums = dated.groupBy("user_id").agg(
+        F.sum(line_value(price=F.coalesce("past_price", "price"))).alias("past"), F.sum(line_value()).alias("current")
     )
     total = lambda name: F.coalesce(F.col(name) * F.col("copies"), F.lit(0)).cast("bigint").alias(f"{name}_value")
     return sums.join(user_copies(users), "user_id").select("user_id", total("past"), total("current"))
