@@ -42,18 +42,21 @@ def start(
     interval: str = "1 minute",
     name: str | None = None,
     after: Callable[[int], dict[str, DataFrame]] | None = None,
+    with_state: Callable[[DataFrame, int], dict[str, DataFrame]] | None = None,
 ) -> StreamingQuery:
     """Run ``stream`` into the result table ``sink``.
 
     ``transform`` may turn each micro-batch into one frame, or into several
     named frames written to ``<sink>/<name>``.  ``after`` gets the batch's number
-    once that is written, and may return further frames to write.  With ``available_now`` the
+    once that is written, and may return further frames to write.  ``with_state`` is used in place
+    of ``transform`` by jobs that carry state from batch to batch: it gets the batch's number too, reads
+    what the batch before wrote with ``read_batch`` and returns the new state among its frames.  With ``available_now`` the
     query processes what has arrived and stops; otherwise it runs every
     ``interval``.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
+        out = with_state(batch, batch_id) if with_state else transform(batch) if transform else batch
         if isinstance(out, dict):
             for part, frame in out.items():
                 write_batch(frame, f"{sink}/{part}", batch_id)
@@ -81,6 +84,23 @@ def read_all(spark: SparkSession, sink: str, schema: T.StructType, with_batch: b
     return df if with_batch else df.drop(BATCH_COLUMN)
 
 
+def read_batch(spark: SparkSession, sink: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What one batch wrote; no rows before the first batch."""
+    return spark.read.schema(schema).parquet(batch_folder(sink, batch_id)) if batch_id >= 0 else spark.createDataFrame([], schema)
+
+
+def newest_batch(spark: SparkSession, sink: str) -> int:
+    """The last batch that is written whole, or -1."""
+    return _newest(spark, f"{sink.rstrip('/')}/{BATCH_COLUMN}=*/_SUCCESS")
+
+
+def _newest(spark: SparkSession, pattern: str) -> int:
+    """The greatest number in the names of the folders that hold a file of this pattern, or -1."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=-1)
+
+
 def _folded(sink: str, batch_id: int) -> str:
     # Readers of the sink skip names that begin with an underscore.
     return f"{sink.rstrip('/')}/_folded/upto={batch_id:012d}"
@@ -88,9 +108,7 @@ def _folded(sink: str, batch_id: int) -> str:
 
 def _folded_upto(spark: SparkSession, sink: str) -> int:
     """The last batch whose sums are folded, or -1."""
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{sink.rstrip('/')}/_folded/upto=*/_SUCCESS")
-    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=-1)
+    return _newest(spark, f"{sink.rstrip('/')}/_folded/upto=*/_SUCCESS")
 
 
 def read_summed(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
