@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import sum_or_zero
 from basketry.operators.ranking import positions
+from basketry.session import staged
 
 # Dense cells a single task builds when the wide layout is produced.  Wide
 # rows carry a large fixed cost per task (measured: 256 tasks took 15x as
@@ -120,8 +121,10 @@ def widen(
 
     Uses Spark's pivot with the domain given up front, which plans one
     aggregate whose buffer holds a slot per column; the cells are unique
-    per (key, column), so each slot receives at most one value.
+    per (key, column), so each slot receives at most one value.  The cells are
+    computed once and staged for the domain, the number of keys and the pivot.
     """
+    cells = staged(cells.select(key, column, value), "matrix-cells")
     if domain is None:
         domain = collect_domain(cells, column)
     domain = list(domain)
@@ -132,9 +135,7 @@ def widen(
         cells = cells.repartitionByRange(parts, F.col(key).asc_nulls_first())
     else:
         cells = cells.repartition(parts, F.col(key))
-    wide = cells.groupBy(key).pivot(column, domain).agg(F.sum(value))
-    wide = wide.na.fill(fill, subset=[c for c in wide.columns if c != key])
-    wide = wide.toDF(key, *[f"{v}{suffix}" for v in domain])
+    wide = suffix_columns(fill_cells(pivot_sum(cells, key, column, value, domain), key, fill), key, suffix)
     return wide.sortWithinPartitions(F.col(key).asc_nulls_first()) if ordered else wide
 
 
