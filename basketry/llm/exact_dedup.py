@@ -13,6 +13,7 @@ that is added again gets the same answer as the first time.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from basketry.llm.tables import numbered
 from basketry.session import staged
 
+#: Parts in which a large table enters an index.
+PARTS = 4
+
 
 def normalised(text):
     """White-space runs other than a single space become one space."""
@@ -68,3 +72,18 @@ class DigestIndex:
         return rows.join(answer, "digest").select(
             "row", "id", "keep_id", "group_size", F.expr("row <=> keep_row").alias("kept"), "digest"
         )
+
+    def add_in_parts(self, documents: DataFrame, doc_id: str = "doc_id", text: str = "text", parts: int = PARTS) -> DataFrame:
+        """Add a large table of numeric ids part by part, smallest ids first; the answer is that of :meth:`add` for the whole table.
+
+        A text that an earlier part holds is matched by the index and moves no further, and a run that stops
+        has lost one part only: added again, the parts before it get the same answer.
+        """
+        edges = documents.agg(F.percentile_approx(doc_id, [n / parts for n in range(1, parts)])).first()[0] or []
+        part = F.lit(0)
+        for edge in sorted(set(edges)):
+            part = part + F.when(F.col(doc_id) <= edge, 0).otherwise(1)  # null ids come last
+        added = [self.add(documents.where(part == n), doc_id, text) for n in range(len(set(edges)) + 1)]
+        found = staged(reduce(DataFrame.unionByName, added).drop("group_size"), "added-parts")
+        sizes = staged(found.groupBy("digest").agg(F.count("*").alias("group_size")), "group-sizes")
+        return found.join(sizes, "digest").select("row", "id", "keep_id", "group_size", "kept", "digest")

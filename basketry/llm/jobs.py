@@ -42,7 +42,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays, starting from an empty index."""
     index = exact_dedup.DigestIndex(spark, run_folder(spark, "digest-index"))
-    return index.add(read_documents(spark, folder)).select(
+    return index.add_in_parts(read_documents(spark, folder)).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
 

@@ -2,13 +2,15 @@ import hashlib
 import re
 
 from basketry.llm.exact_dedup import DigestIndex
+from basketry.llm.tables import from_files
 from basketry.session import run_folder
 
 
 def test_batches_against_the_index(spark):
     rows = [(5, "a  b"), (3, "a\n b"), (4, "a b"), (7, None), (6, ""), (8, " "), (9, "\t\r"), (3, "a\n b"), (None, "z"), (2, "z "), (1, "x " * 50000)]
     schema = "doc_id long, text string, row string, digest int, id int"
-    batch = spark.createDataFrame([(i, t, "r", 1, 2) for i, t in rows], schema)
+    # Rows are named by their files, so the batch that is added twice must be one table.
+    batch = from_files(spark.createDataFrame([(i, t, "r", 1, 2) for i, t in rows], schema))
     path = run_folder(spark, "index")
     norm = lambda t: re.sub(r"[\x20\x09-\x0D]+", " ", t or "")
     first = DigestIndex(spark, path, buckets=4).add(batch).collect()
@@ -25,6 +27,18 @@ def test_batches_against_the_index(spark):
     assert got == {1: (3, False), 20: (20, True), 21: (20, False)}
 
 
+def test_parts_give_the_answer_of_the_whole_table(spark):
+    rows = [(n * 7 % 100, "x" * (n % 9)) for n in range(200)] + [(None, "xx"), (None, "new")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    path = run_folder(spark, "documents")
+    frame.write.parquet(path)
+    frame = spark.read.parquet(path)
+    whole = DigestIndex(spark, run_folder(spark, "index"), buckets=2).add(frame).collect()
+    parts = DigestIndex(spark, run_folder(spark, "index"), buckets=2).add_in_parts(frame).collect()
+    assert sorted(map(str, parts)) == sorted(map(str, whole)) and sum(r["kept"] for r in parts) == 10
+
+
 def test_empty_batch(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert DigestIndex(spark, run_folder(spark, "index"), buckets=2).add(none).count() == 0
+    assert DigestIndex(spark, run_folder(spark, "index"), buckets=2).add_in_parts(none).count() == 0
