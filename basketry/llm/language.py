@@ -28,7 +28,7 @@ UNKNOWN = "und"
 FULL_EVIDENCE = 60
 #: Below this share of belief in the first choice a text is ambiguous.
 SURE = 0.6
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 64
 
 #: ASCII letters in lower case and all bytes beyond ASCII; the rest counts as a space.
 _LETTER = np.array([b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 else 0 for b in range(256)], np.uint32)
