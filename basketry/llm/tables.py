@@ -46,5 +46,6 @@ def numbered(documents: DataFrame, **columns: str) -> DataFrame:
 
 def without_rows(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """``documents``, which come from files, without the rows named in column ``row`` of ``dropped``."""
-    named = documents.select(F.struct("*").alias("document"), _row(documents).alias("row"))
-    return named.join(dropped.select("row"), "row", "left_anti").select("document.*")
+    name = "_" * (1 + max(map(len, documents.columns)))  # longer than any column's
+    named = documents.withColumn(name, _row(documents))
+    return named.join(dropped.select(F.col("row").alias(name)), name, "left_anti").select(documents.columns)
