@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import byte_bpe, decontamination, exact_dedup, jobs, language, simhash
-from basketry.llm.tables import from_files, numbered, read_documents, without_rows
+from basketry.llm.tables import from_files, read_documents, without_rows
 from basketry.session import run_folder, staged
 
 
@@ -19,13 +19,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Without any labelled document no language can be told, and all documents with a letter stay.
     """
-    docs = from_files(docs)
     model = language.fit(docs.where(~jobs.held_out()), "lang")
     if not model.languages:
         return docs.where(language.has_letter())
-    unclear = F.col("ambiguous") & language.has_full_evidence()
-    rejected = language.predict(numbered(docs, text="text"), model).where(~language.has_letter() | unclear)
-    return without_rows(docs, staged(rejected.select("row"), "rejected"))
+    # Under other names, no column of the documents can clash with those that are added.
+    names = [f"_{place}" for place in range(len(docs.columns))]
+    text = names[docs.columns.index("text")]
+    found = language.predict(docs.toDF(*names), model, text)
+    unclear = F.col("ambiguous") & language.has_full_evidence(text)
+    return found.where(language.has_letter(text) & ~unclear).select(names).toDF(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
