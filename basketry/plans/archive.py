@@ -8,74 +8,57 @@ none is archived twice.
 
 from __future__ import annotations
 
-import csv
-import io
-import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry import schemas, tables
+from basketry.functions import whole_number
 from basketry.session import run_folder, staged
-from basketry.sources.lake import parse_lake_files
+from basketry.sources.records import cell, file_records, header, typed, well_quoted
 
-_INTEGER = re.compile(r"-?[0-9]+(\.0)?")
 LISTED = "file_id bigint, dataset string, fault string, records bigint, run string"
 
 
-def judge_file(dataset: str | None, text: str) -> tuple[str | None, int | None]:
-    """What is wrong with a file, or None, and its number of records if nothing is.
+def _is_integer(text: Column) -> Column:
+    """Whether an integer column may hold ``text``: nothing, or a whole number of up to 64 bits."""
+    return (F.coalesce(text, F.lit("")) == "") | (text.rlike(r"\A-?[0-9]+(\.0)?\z") & whole_number(text).isNotNull())
 
-    The first that applies of: an unknown ``dataset``, a ``quote`` that is not closed or
-    goes on after its end, a ``header`` without all columns once, a record of another
-    ``width``, and an ``integer`` column with something else in it.
-    """
-    if dataset not in schemas.DATASETS:
-        return "dataset", None
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    header, records, faults = None, 0, set()
-    fields = schemas.DATASETS[dataset].fields
-    integers: list[int] = []
-    try:
-        for record in csv.reader(io.StringIO(text, newline=""), strict=True):
-            if header is None:
-                header = record
-                if any(header.count(f.name) != 1 for f in fields):
-                    faults.add("header")
-                else:
-                    integers = [header.index(f.name) for f in fields if isinstance(f.dataType, T.LongType)]
-            elif record:
-                records += 1
-                if len(record) != len(header):
-                    faults.add("width")
-                elif not all(_is_integer(record[i]) for i in integers):
-                    faults.add("integer")
-    except csv.Error:
-        return "quote", None
-    if header is None:
-        return "header", None
-    fault = next((name for name in ("header", "width", "integer") if name in faults), None)
-    return fault, None if fault else records
-
-
-def _is_integer(text: str) -> bool:
-    return not text or bool(_INTEGER.fullmatch(text)) and -(2**63) <= int(text.removesuffix(".0")) < 2**63
 
+def _each_dataset(condition: Callable[[T.StructType], Column]) -> Column:
+    """The condition that the schema of a row's ``dataset`` gives, null for an unknown dataset."""
+    return F.coalesce(*[F.when(F.col("dataset") == name, condition(schema)) for name, schema in schemas.DATASETS.items()])
 
-def judged_files(files: DataFrame) -> DataFrame:
-    """``file_id, dataset, fault, records`` for each file."""
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [judge_file(d, t or "") for d, t in zip(batch["dataset"], batch["content"])]
-            out = batch[["file_id", "dataset"]].assign(fault=[f for f, _ in found])
-            yield out.assign(records=pd.array([n for _, n in found], "Int64"))
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(Column.__and__, conditions)
+
 
-    return files.select("file_id", "dataset", "content").mapInPandas(judge, "file_id bigint, dataset string, fault string, records bigint")
+def judged_files(files: DataFrame) -> DataFrame:
+    """``file_id, dataset, fault, records`` for each file: what is wrong with it, or else its number of records.
+
+    ``fault`` is the first that applies of: an unknown ``dataset``, a ``quote`` that is not closed or
+    goes on after its end, a ``header`` without all columns once, a record of another ``width``, and an
+    ``integer`` column with something else in it.
+    """
+    text = F.coalesce("content", F.lit(""))
+    once = lambda schema: _all(F.size(F.filter("header", lambda name: name == f.name)) == 1 for f in schema.fields)
+    fault = F.when(_each_dataset(lambda _: F.lit(True)).isNull(), "dataset").when(~well_quoted(text), "quote").when(~_each_dataset(once), "header")
+    seen = files.withColumn("header", F.explode(F.array(header(text)))).select("file_id", "dataset", fault.alias("fault"))
+    seen = staged(seen, "files-by-header")
+    readable = files.select("file_id", "dataset", "content").join(seen.where("fault is null").select("file_id"), "file_id", "left_semi")
+    whole = lambda schema: _all(_is_integer(cell(f.name)) for f in schema.fields if isinstance(f.dataType, T.LongType))
+    fits = F.size("cells") == F.size("header")
+    counted = file_records(readable).groupBy("file_id").agg(
+        F.count("*").alias("records"), F.every(fits).alias("fits"), F.every(~fits | _each_dataset(whole)).alias("whole")
+    )
+    found = F.coalesce("fault", F.when(~F.col("fits"), "width").when(~F.col("whole"), "integer"))
+    judged = seen.join(counted, "file_id", "left").select("file_id", "dataset", found.alias("fault"), "records")
+    return judged.withColumn("records", F.when(F.isnull("fault"), F.coalesce("records", F.lit(0))))
 
 
 def _listed(spark: SparkSession, target: str) -> DataFrame:
@@ -95,8 +78,8 @@ def archive_files(files: DataFrame, target: str) -> DataFrame:
     judged = staged(judged_files(new), "judged-files")
     sound = new.join(judged.where("fault is null").select("file_id"), "file_id", "left_semi")
     for dataset, schema in schemas.DATASETS.items():
-        rows = parse_lake_files(sound.where(F.col("dataset") == dataset), schema)
-        rows.write.parquet(f"{target}/{dataset}/run={run}")
+        landed = file_records(sound.where(F.col("dataset") == dataset).select("file_id", "content"))
+        typed(landed, schema, "file_id").write.parquet(f"{target}/{dataset}/run={run}")
     faults = judged.where("fault is not null").select("file_id", "fault")
     new.join(faults, "file_id").write.parquet(f"{target}/quarantine/run={run}")
     judged.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{target}/files")

@@ -1,101 +1,26 @@
-"""Reading landed CSV files of the lake.
-
-Two entry points:
-
-* :func:`read_csv` reads CSV folders written by :func:`basketry.sinks.csv.write_csv`
-  with Spark's own reader, binding columns by header name;
-* :func:`parse_lake_files` parses files whose whole text sits in a column
-  (the ``lake_files`` table), one file per row, on the executors.
-
-Both follow the lake dialect: a header line, comma separators, fields in
-double quotes may hold commas, doubled quotes and line breaks, an empty
-unquoted field is null, and the text ``NA`` stays text.  Integer columns
-also accept a whole number written as ``5.0``; any other non-integer value
-fails the job rather than being dropped.
+"""Reading landed CSV folders of the lake with Spark's own reader.
+
+Folders written by :func:`basketry.sinks.csv.write_csv` are read with columns
+bound by header name.  In the lake dialect, a header line comes first, commas
+separate, fields in double quotes may hold commas, doubled quotes and line
+breaks, an empty unquoted field is null, and the text ``NA`` stays text.
+Integer columns also accept a whole number written as ``5.0``; any other
+non-integer value fails the job rather than being dropped.  Files whose text
+sits in a table are read by :mod:`basketry.sources.records`.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import re
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions import whole_number
 
-_WHOLE = re.compile(r"^\s*([+-]?\d+)(?:\.0*)?\s*$")
-
 # Options of the lake CSV dialect shared by reader and writer.
 DIALECT = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
 
 
-def _to_int(text: str, column: str, source) -> int:
-    match = _WHOLE.match(text)
-    if not match:
-        raise ValueError(f"file {source}: column {column} holds {text!r}, not a whole number")
-    return int(match.group(1))
-
-
-def parse_csv_text(text: str, schema: T.StructType, source=None) -> list[tuple]:
-    """Parse one whole CSV file into tuples in ``schema`` order.
-
-    Columns bind by header name; a declared column missing from the header
-    is null, and so is an empty integer, quoted or not.  A record with a different number of fields than the header
-    raises, naming ``source``; so does a quote that is never closed.
-    """
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL, strict=True)
-    try:
-        header = next(reader)
-    except StopIteration:
-        return []
-    positions = {name: i for i, name in enumerate(header)}
-    wanted = [(f.name, positions.get(f.name), isinstance(f.dataType, T.LongType)) for f in schema.fields]
-    rows = []
-    for record in reader:
-        if not record:
-            continue
-        if len(record) != len(header):
-            raise ValueError(f"file {source}: a record has {len(record)} fields, the header {len(header)}")
-        row = []
-        for name, pos, is_int in wanted:
-            value = None if pos is None else record[pos]
-            if is_int:
-                value = _to_int(value, name, source) if value else None
-            row.append(value)
-        rows.append(tuple(row))
-    return rows
-
-
-def parse_lake_files(files: DataFrame, schema: T.StructType, key: str = "file_id", content: str = "content") -> DataFrame:
-    """One typed row per data record of every file in ``files``.
-
-    ``files`` holds one whole file text per row in ``content``; ``key`` is
-    copied to each record.  Files are parsed independently, so the work
-    spreads over as many tasks as the input has partitions.
-    """
-    out_schema = T.StructType([T.StructField(key, T.LongType())] + list(schema.fields))
-    names = [f.name for f in out_schema.fields]
-
-    def parse(batches):
-        for file_key, text in ((k, t) for batch in batches for k, t in zip(batch[key], batch[content])):
-            file_key = None if pd.isna(file_key) else int(file_key)
-            rows = [(file_key, *record) for record in parse_csv_text(text or "", schema, file_key)]
-            frame = pd.DataFrame(rows, columns=names)
-            for f in out_schema.fields:
-                if isinstance(f.dataType, T.LongType):
-                    frame[f.name] = frame[f.name].astype("Int64")
-                else:
-                    frame[f.name] = frame[f.name].astype(object)
-            yield frame
-
-    return files.select(key, content).mapInPandas(parse, out_schema)
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = True) -> DataFrame:
     """Read a lake CSV folder written in the lake dialect.
 

@@ -11,25 +11,26 @@ from basketry.session import run_folder
 HEADER = "user_id,product_id,purchase_id,quantity\n"
 
 
-@pytest.mark.parametrize(
-    "dataset,text,expected",
-    [
-        ("orders", "", ("dataset", None)),
-        (None, "", ("dataset", None)),
-        ("transactions", "", ("header", None)),
-        ("transactions", HEADER, (None, 0)),
-        ("transactions", HEADER + "1,2,3,4\n\n-1,2.0,,\n", (None, 2)),
-        ("transactions", HEADER + '1,2,3,"4', ("quote", None)),
-        ("transactions", HEADER + '1,2\n"3"x,2,3,4\n', ("quote", None)),
-        ("transactions", "user_id,product_id,purchase_id\n1\n", ("header", None)),
-        ("transactions", HEADER.replace("\n", ",quantity\n") + "1,2,3,4,5\n", ("header", None)),
-        ("transactions", HEADER + "x,2,3,4\n1,2,3\n", ("width", None)),
-        ("transactions", HEADER + "1,2,3,4.5\n", ("integer", None)),
-        ("transactions", HEADER + f"{2**63},2,3,4\n", ("integer", None)),
-    ],
-)
-def test_faults(dataset, text, expected):
-    assert archive.judge_file(dataset, text) == expected
+FILES = [
+    ("orders", "", ("dataset", None)),
+    (None, "", ("dataset", None)),
+    ("transactions", "", ("header", None)),
+    ("transactions", HEADER, (None, 0)),
+    ("transactions", HEADER + "1,2,3,4\n\n-1,2.0,,\n", (None, 2)),
+    ("transactions", HEADER + '1,2,3,"4', ("quote", None)),
+    ("transactions", HEADER + '1,2\n"3"x,2,3,4\n', ("quote", None)),
+    ("transactions", "user_id,product_id,purchase_id\n1\n", ("header", None)),
+    ("transactions", HEADER.replace("\n", ",quantity\n") + "1,2,3,4,5\n", ("header", None)),
+    ("transactions", HEADER + "x,2,3,4\n1,2,3\n", ("width", None)),
+    ("transactions", HEADER + "1,2,3,4.5\n", ("integer", None)),
+    ("transactions", HEADER + f"{2**63},2,3,4\n", ("integer", None)),
+]
+
+
+def test_faults(spark):
+    rows = [(n, dataset, text) for n, (dataset, text, _) in enumerate(FILES)]
+    judged = archive.judged_files(spark.createDataFrame(rows, "file_id long, dataset string, content string")).collect()
+    assert {r.file_id: (r.fault, r.records) for r in judged} == {n: expected for n, (_, _, expected) in enumerate(FILES)}
 
 
 def test_empty_fields_are_null_and_damaged_files_set_aside(spark):

@@ -1,15 +1,18 @@
 """Ingest jobs: payload parsing, quarantine, lake files and the CSV dialect."""
 
+import csv
+import io
 import json
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.plans import ingest
 from basketry.sinks.csv import write_csv
-from basketry.sources import lake, payloads
+from basketry.sources import lake, payloads, records
 from tests.compare import assert_matches, rows_of
 
 
@@ -143,29 +146,45 @@ def test_extract_transactions_matches_python_json(spark, data_dir):
     assert len(want) > 0
 
 
-def test_parse_csv_text_dialect():
-    text = 'quantity,user_id,name\r\n5.0,1,"a, ""b""\r\nc"\r\n,2,NA\r\n3,3,""\r\n'
-    schema = schemas.USERS
-    got = lake.parse_csv_text(text, schema, 7)
-    assert got == [(1, 'a, "b"\r\nc', None, None), (2, "NA", None, None), (3, "", None, None)]
-    with pytest.raises(ValueError):
-        lake.parse_csv_text("user_id\n1.5\n", schema, 8)
+def _landed(spark, text, schema):
+    files = spark.createDataFrame([(7, text)], "file_id long, content string")
+    return sorted(map(tuple, records.parse_lake_files(files, schema).collect()), key=str)
+
+
+def test_landed_file_dialect(spark):
+    text = 'quantity,user_id,name\r\n5.0,1,"a, ""b""\r\nc"\r\n,2,NA\r\n\r\n3,3,""\r\n'
+    got = _landed(spark, text, schemas.USERS)
+    assert got == [(7, 1, 'a, "b"\r\nc', None, None), (7, 2, "NA", None, None), (7, 3, "", None, None)]
+    assert _landed(spark, "", schemas.USERS) == _landed(spark, None, schemas.USERS) == []
+    for damaged in ("user_id\n1.5\n", "user_id,name\n1\n", 'user_id,name\n1,"Ann"x\n'):
+        with pytest.raises(Exception, match="file 7"):
+            _landed(spark, damaged, schemas.USERS)
+
+
+def test_large_files_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(records, "RECORDS_TOGETHER", 3)
+    text = "user_id,name\n" + "".join(f'{n},"line\n{n}"\n' for n in range(100))
+    assert _landed(spark, text, schemas.USERS) == sorted([(7, n, f"line\n{n}", None, None) for n in range(100)], key=str)
+    files = spark.createDataFrame([(text,)], "content string")
+    assert sorted(r.place for r in records.file_records(files).collect()) == list(range(1, 101))
 
 
 def test_read_landed_matches_python_csv(spark, data_dir):
     """Brute force: each landed file parsed on the driver with the csv module."""
-    import duckdb
-
     folder = os.path.join(data_dir, "sf0.01")
     files = duckdb.connect().execute(
-        f"SELECT file_id, content FROM read_parquet('{folder}/lake_files.parquet') WHERE dataset = 'transactions'"
+        f"SELECT file_id, dataset, content FROM read_parquet('{folder}/lake_files.parquet')"
     ).fetchall()
-    want = []
-    for fid, content in files:
-        want += [(fid, *r) for r in lake.parse_csv_text(content, schemas.TRANSACTIONS, fid)]
-    got = rows_of(ingest.read_landed_transactions(spark, folder))
-    assert sorted(got, key=str) == sorted(want, key=str)
-    assert len(got) > 0
+    jobs = {"users": ingest.read_landed_users, "products": ingest.read_landed_products, "transactions": ingest.read_landed_transactions}
+    for dataset, job in jobs.items():
+        fields, want = schemas.DATASETS[dataset].fields, []
+        for fid, _, content in (f for f in files if f[1] == dataset):
+            for row in csv.DictReader(io.StringIO(content, newline="")):
+                numbers = {f.name for f in fields if f.dataType.typeName() == "long"}
+                value = lambda name: (int(float(row[name])) if name in numbers else row[name]) if row[name] else None
+                want.append((fid, *[value(f.name) for f in fields]))
+        got = rows_of(job(spark, folder))
+        assert got and sorted(got, key=str) == sorted(want, key=str)
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
@@ -237,8 +256,9 @@ def test_bodies_judged_whatever_their_size_and_keys(spark):
     assert {r["body"]: r["reason"] for r in payloads.payload_status(frame).collect()} == bodies
 
 
-def test_unclosed_quote_fails_and_long_fields_are_read():
-    with pytest.raises(Exception, match="unexpected end of data"):
-        lake.parse_csv_text('user_id,name\n1,"Ann\n2,Bob\n', schemas.USERS)
-    row = lake.parse_csv_text(f"user_id,name\n1,{'x' * 200000}\n", schemas.USERS)[0]
-    assert 1 in row and "x" * 200000 in row
+def test_unclosed_quote_fails_and_long_fields_are_read(spark):
+    with pytest.raises(Exception, match="file 7: a quote isn't closed"):
+        _landed(spark, 'user_id,name\n1,"Ann\n2,Bob\n', schemas.USERS)
+    quoted = 'x""\n' * 200000
+    assert _landed(spark, f'user_id,name\n1,{"x" * 200000}\n', schemas.USERS) == [(7, 1, "x" * 200000, None, None)]
+    assert _landed(spark, f'user_id,name\n1,"{quoted}"\n', schemas.USERS) == [(7, 1, 'x"\n' * 200000, None, None)]
