@@ -31,6 +31,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 DECODED_AT_ONCE = 4096
 ROWS_AT_ONCE = 256
 NEVER = float("inf")
+#: Bits of a node, and of a token, in a packed way.
+PART_BITS = 24
+PART = (1 << PART_BITS) - 1
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -63,11 +66,13 @@ class Transducer:
     def forget(self) -> None:
         self.pieces: dict[str, array] = {}
         self.older: dict[str, array] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
-        start = (0, -1, ())
-        self.ways = {start: start}
-        self.numbers = {(start,): 0}
-        self.states = [(start,)]
+        self.pairs: dict[int, bool] = {}
+        #: Tokens that wait to be emitted, and where each such sequence stands in the list.
+        self.queues: list[tuple[int, ...]] = [()]
+        self.places = {(): 0}
+        #: The ways of each state, each packed into one number: its node, the token before it and its queue.
+        self.states: list[tuple[int, ...]] = [(0,)]
+        self.numbers = {(0,): 0}
         #: By state and byte: the next state, or its complement if the step emits tokens.
         self.steps: dict[int, int] = {}
         self.emitted: dict[int, tuple[int, ...]] = {}
@@ -111,18 +116,25 @@ class Transducer:
             else:
                 j += 1
 
+    def packed(self, node: int, last: int, waiting: tuple[int, ...]) -> int:
+        place = self.places.setdefault(waiting, len(self.queues))
+        if place == len(self.queues):
+            self.queues.append(waiting)
+        return place << 2 * PART_BITS | last + 1 << PART_BITS | node
+
     def step(self, state: int, byte: int) -> int:
         """Find the state after ``byte``, and the tokens that are certain by then."""
         trie, ends, pairs, ways, cut = self.trie, self.ends, self.pairs, [], None
-        for node, last, waiting in self.states[state]:
-            node = trie[node].get(byte)
+        for way in self.states[state]:
+            last, waiting = (way >> PART_BITS & PART) - 1, self.queues[way >> 2 * PART_BITS]
+            node = trie[way & PART].get(byte)
             if node is None:
                 continue
             if cut is None and node in ends:
                 token = ends[node]
-                apart = last < 0 or pairs.get((last, token))
+                apart = last < 0 or pairs.get(last << PART_BITS | token)
                 if apart is None:
-                    apart = pairs[last, token] = self.stay_apart(last, token)
+                    apart = pairs[last << PART_BITS | token] = self.stay_apart(last, token)
                 if apart:
                     cut = (0, token, (*waiting, token))
             if trie[node]:
@@ -132,7 +144,7 @@ class Transducer:
         if all(way[2] for way in ways):
             sure = os.path.commonprefix([way[2] for way in ways])
             ways = [(node, last, waiting[len(sure) :]) for node, last, waiting in ways]
-        after = tuple([self.ways.setdefault(way, way) for way in ways])
+        after = tuple([self.packed(*way) for way in ways])
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
@@ -154,7 +166,7 @@ class Transducer:
                 ids.extend(self.emitted[state << 8 | byte])
                 after = ~after
             state = after
-        ids.extend(self.states[state][-1][2])
+        ids.extend(self.queues[self.states[state][-1] >> 2 * PART_BITS])
         return ids
 
     def encode(self, text: str) -> array:
