@@ -81,6 +81,19 @@ def test_wide_export_takes_any_number_of_products(spark, tmp_path):
     assert rows == {str(k): [str(i + 1) if i % 2 == k else "0" for i in range(25_000)] for k in (0, 1)}
 
 
+def test_large_wide_export_takes_little_disk(spark, tmp_path):
+    from basketry.sinks.csv import write_wide_csv
+
+    cells = spark.range(3_000).selectExpr("id AS purchase_id", "id AS product_id", "id + 1 AS line_count")
+    sizes = {}
+    for name, limit in (("plain", 9_000_000), ("packed", 8_999_999)):
+        write_wide_csv(cells, str(tmp_path / name), "purchase_id", "line_count", plain_cells=limit)
+        sizes[name] = sum(f.stat().st_size for f in (tmp_path / name).glob("part-*"))
+    assert sizes["packed"] * 20 < sizes["plain"]
+    text = {name: sorted(rows_of(spark.read.text(str(tmp_path / name)))) for name in sizes}
+    assert text["packed"] == text["plain"]
+
+
 def test_wide_export_without_cells_has_a_header(spark, tmp_path):
     from basketry.sinks.csv import write_wide_csv
 
