@@ -199,6 +199,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {**{i: 0 for i in range(301)}, **{i: 999 for i in range(999, 1200)}, 5000: 999}
 
 
+def test_similarity_ships_baskets_not_pairs(spark):
+    """The values stay the same, however many products make a basket large."""
+    from basketry.operators.similarity import item_similarity
+
+    # Made-up lines: user 0 bought all products, the others four each.
+    lines = [(0, p, 1 + p % 3) for p in range(300)] + [(u, (u * 7 + n * n) % 300, n) for u in range(1, 200) for n in range(1, 5)]
+    lines = spark.createDataFrame(lines, "user_id long, product_id long, quantity long")
+    found = {size: sorted(rows_of(item_similarity(lines, k=5, large_basket=size))) for size in (1, 256, 1000)}
+    assert found[1] == found[256] == found[1000]
+    assert len(found[256]) == 300 * 5
+
+
 def test_equal_cosines_rank_by_id(spark):
     """Neighbours in the order of exact fractions, ties by id."""
     from fractions import Fraction
