@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import line_value, sum_or_zero, utc_day, utc_hour
+from basketry.session import tasks_for
 
 
 def user_purchase_summary(lines: DataFrame) -> DataFrame:
@@ -37,14 +38,22 @@ def purchase_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     prices = products.where(F.col("product_id").isNotNull()).select("product_id", "price")
     priced = lines.where(F.col("purchase_id").isNotNull()).join(prices, "product_id", "left")
-    return priced.groupBy("purchase_id").agg(
+    # Each purchase is whole in one task, and all figures follow from that one shuffle.
+    whole = priced.repartition(tasks_for(lines.sparkSession, lines.count()), "purchase_id")
+    distinct = lambda column, name: (
+        whole.groupBy("purchase_id", column).agg(F.lit(1)).groupBy("purchase_id").agg(F.count(column).alias(name))
+    )
+    totals = whole.groupBy("purchase_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("user_id").alias("users"),
-        F.countDistinct("product_id").alias("products"),
         sum_or_zero("quantity").alias("units"),
         sum_or_zero(line_value()).alias("value"),
         F.min("purchased_at").alias("purchased_at"),
     )
+    return (
+        totals.join(distinct("user_id", "users"), "purchase_id")
+        .join(distinct("product_id", "products"), "purchase_id")
+        .select("purchase_id", "lines", "users", "products", "units", "value", "purchased_at")
+    )
 
 
 def shared_purchases(lines: DataFrame) -> DataFrame:
