@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketry.functions import line_value
 from basketry.operators.ranking import positions
 from basketry.operators.spend import user_copies
-from basketry.session import staged
+from basketry.session import staged, tasks_for
 
 GRADES = 5
 
@@ -71,7 +71,7 @@ def next_purchase_products(lines: DataFrame) -> DataFrame:
     """
     whole = lines.where(
         "user_id is not null and purchase_id is not null and product_id is not null and purchased_at is not null"
-    )
+    ).repartition(tasks_for(lines.sparkSession, lines.count()), "user_id", "purchase_id")
     purchases = whole.groupBy("user_id", "purchase_id").agg(F.min("purchased_at").alias("first_at"))
     order = positions(purchases, F.col("user_id"), F.col("first_at"), F.col("purchase_id"))
     items = staged(
@@ -81,9 +81,15 @@ def next_purchase_products(lines: DataFrame) -> DataFrame:
         .select("user_id", "position", "product_id"),
         "purchase-order",
     )
+    sizes = items.groupBy("user_id", "position").agg(F.count(F.lit(1)).alias("size"))
+    pairs = sizes.agg(F.sum(F.col("size") * F.col("size"))).first()[0] or 0  # about as many as successive purchases give
+    tasks = tasks_for(lines.sparkSession, pairs)
     following = items.select("user_id", (F.col("position") - 1).alias("position"), F.col("product_id").alias("next_product_id"))
     return (
-        items.join(following, ["user_id", "position"])
+        items.repartition(tasks, "user_id", "position")
+        .join(following, ["user_id", "position"])
+        # All that is counted of a pair is in one task, so both counts follow from this one shuffle.
+        .repartition(tasks, "product_id", "next_product_id")
         .groupBy("product_id", "next_product_id", "user_id")
         .agg(F.count(F.lit(1)).alias("times"))
         .groupBy("product_id", "next_product_id")

@@ -111,3 +111,27 @@ def test_top_spenders_who_drop_out_leave_the_list(spark):
         jobs.start_top_spenders(jobs.line_stream(spark, source), users, products, sink, checkpoint, k=2).awaitTermination()
         tops.append(sorted(map(tuple, jobs.top_spenders_result(spark, sink).collect())))
     assert tops == [[(1, 50, 1), (2, 30, 2)], [(2, 30, 1), (3, 30, 1)]]
+
+
+def test_tasks_grow_with_the_table(spark, monkeypatch):
+    """Each task groups a bounded number of rows, however many lines there are."""
+    from basketry import session
+    from basketry.operators import customers, neighbours, summaries
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    # Made-up lines: 40 customers with two purchases of 25 products each.
+    lines = spark.range(2000).selectExpr(
+        "id % 40 AS user_id", "id % 80 AS purchase_id", "id div 80 AS product_id", "1L AS quantity",
+        "timestamp_seconds(id % 80) AS purchased_at",
+    )
+    products = spark.range(25).selectExpr("id AS product_id", "2L AS price")
+    jobs = {
+        "purchase_summary": summaries.purchase_summary(lines, products),
+        "next_purchase_products": customers.next_purchase_products(lines),
+        "similar_customers": neighbours.similar_customers(lines),
+    }
+    assert {name: df.count() for name, df in jobs.items()} == {
+        "purchase_summary": 80, "next_purchase_products": 625, "similar_customers": 780,
+    }
+    for name, least in (("purchase_summary", 10), ("next_purchase_products", 250), ("similar_customers", 98)):
+        assert jobs[name].rdd.getNumPartitions() >= least, name
