@@ -34,6 +34,8 @@ NEVER = float("inf")
 #: Bits of a node, and of a token, in a packed way.
 PART_BITS = 24
 PART = (1 << PART_BITS) - 1
+#: A packed way without its queue; the empty queue is number 0.
+UNQUEUED = (1 << 2 * PART_BITS) - 1
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -43,6 +45,24 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Pieces(dict[str, bytes]):
+    """The ids of pieces seen lately, as the bytes of an array; a piece that is missing is encoded when it is looked up."""
+
+    def __init__(self, encoder: Transducer):
+        super().__init__()
+        self.encoder, self.older = encoder, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        encoder = self.encoder
+        if len(encoder.states) > encoder.max_states:
+            encoder.forget()
+        if len(self) * 2 > encoder.max_pieces:
+            self.older = dict(self)
+            self.clear()
+        found = self[piece] = self.older.get(piece) or encoder.encode_piece(piece.encode()).tobytes()
+        return found
+
+
 class Transducer:
     """Encodes pieces; keeps ``max_states`` states and ``max_pieces`` results at most."""
 
@@ -60,12 +80,11 @@ class Transducer:
                 node = self.trie[node][byte]
             self.ends[node] = rank
         self.split = regex.compile(SPLIT).findall
+        self.pieces = Pieces(self)
         self.edges: dict[int, dict[bytes, list[tuple[bytes, float]]]] = {0: {}, -1: {}}
         self.forget()
 
     def forget(self) -> None:
-        self.pieces: dict[str, array] = {}
-        self.older: dict[str, array] = {}
         self.pairs: dict[int, bool] = {}
         #: Tokens that wait to be emitted, and where each such sequence stands in the list.
         self.queues: list[tuple[int, ...]] = [()]
@@ -116,35 +135,37 @@ class Transducer:
             else:
                 j += 1
 
-    def packed(self, node: int, last: int, waiting: tuple[int, ...]) -> int:
+    def place(self, waiting: tuple[int, ...]) -> int:
+        """Where a queue stands in the list, as the upper part of a packed way."""
         place = self.places.setdefault(waiting, len(self.queues))
         if place == len(self.queues):
             self.queues.append(waiting)
-        return place << 2 * PART_BITS | last + 1 << PART_BITS | node
+        return place << 2 * PART_BITS
 
     def step(self, state: int, byte: int) -> int:
         """Find the state after ``byte``, and the tokens that are certain by then."""
-        trie, ends, pairs, ways, cut = self.trie, self.ends, self.pairs, [], None
+        trie, ends, pairs, queues, ways, cut = self.trie, self.ends, self.pairs, self.queues, [], None
         for way in self.states[state]:
-            last, waiting = (way >> PART_BITS & PART) - 1, self.queues[way >> 2 * PART_BITS]
             node = trie[way & PART].get(byte)
             if node is None:
                 continue
             if cut is None and node in ends:
-                token = ends[node]
+                token, last = ends[node], (way >> PART_BITS & PART) - 1
                 apart = last < 0 or pairs.get(last << PART_BITS | token)
                 if apart is None:
                     apart = pairs[last << PART_BITS | token] = self.stay_apart(last, token)
                 if apart:
-                    cut = (0, token, (*waiting, token))
+                    cut, waiting = token + 1 << PART_BITS, (*queues[way >> 2 * PART_BITS], token)
             if trie[node]:
-                ways.append((node, last, waiting))
-        ways.append(cut)
+                ways.append(way & ~PART | node)
         sure = ()
-        if all(way[2] for way in ways):
-            sure = os.path.commonprefix([way[2] for way in ways])
-            ways = [(node, last, waiting[len(sure) :]) for node, last, waiting in ways]
-        after = tuple([self.packed(*way) for way in ways])
+        if not ways or min(ways) > UNQUEUED:
+            queued = [queues[way >> 2 * PART_BITS] for way in ways]
+            sure = os.path.commonprefix([*queued, waiting])
+            if sure:
+                ways = [self.place(queue[len(sure) :]) | way & UNQUEUED for queue, way in zip(queued, ways)]
+                waiting = waiting[len(sure) :]
+        after = (*ways, self.place(waiting) | cut)
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
@@ -170,17 +191,7 @@ class Transducer:
         return ids
 
     def encode(self, text: str) -> array:
-        ids = array("i")
-        for piece in self.split(text):
-            found = self.pieces.get(piece)
-            if found is None:
-                if len(self.states) > self.max_states:
-                    self.forget()
-                if len(self.pieces) * 2 > self.max_pieces:
-                    self.pieces, self.older = {}, self.pieces
-                found = self.pieces[piece] = self.older.get(piece) or self.encode_piece(piece.encode())
-            ids += found
-        return ids
+        return array("i", b"".join(map(self.pieces.__getitem__, self.split(text))))
 
 
 _BUILT: list[Transducer] = []

@@ -39,3 +39,16 @@ def test_ids_cut_inside_a_character(spark, ranks):
     ids = [ranks[b"a"], ranks[b"\xc3"]]
     frame = spark.createDataFrame([(ids,), (None,)], "token_ids array<int>")
     assert [r["decoded"] for r in byte_bpe.decode(frame, ranks).collect()] == ["a�", ""]
+
+
+def test_pieces_are_encoded_once_until_forgotten(ranks):
+    transducer = byte_bpe.Transducer(ranks, max_pieces=8)
+    encoded, encode_piece = [], transducer.encode_piece
+    transducer.encode_piece = lambda piece: encoded.append(piece) or encode_piece(piece)
+    text = " zyxwv" * 50
+    expected = transducer.encode(text)
+    assert encoded == [b" zyxwv"]
+    words = "".join(f" {a}{b}qx" for a in "abcdef" for b in "ghijkl")
+    assert transducer.encode(words) == byte_bpe.Transducer(ranks).encode(words)
+    assert len(transducer.pieces) + len(transducer.pieces.older) <= 10
+    assert transducer.encode(text) == expected and encoded.count(b" zyxwv") == 2
