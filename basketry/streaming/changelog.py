@@ -111,11 +111,15 @@ def _folded_upto(spark: SparkSession, sink: str) -> int:
     return _newest(spark, f"{sink.rstrip('/')}/_folded/upto=*/_SUCCESS")
 
 
-def read_summed(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """The last column of ``schema`` added up over all batches for each value of the others."""
+def read_summed(spark: SparkSession, sink: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The last column of ``schema`` added up for each value of the others, over all batches or those before one.
+
+    No sums may be folded that reach as far as the batch ``before``.
+    """
     *key, value = schema.names
     upto = _folded_upto(spark, sink)
-    rows = read_all(spark, sink, schema, with_batch=True).where(F.col(BATCH_COLUMN) > upto).drop(BATCH_COLUMN)
+    rows = read_all(spark, sink, schema, with_batch=True).where(F.col(BATCH_COLUMN) > upto)
+    rows = (rows if before is None else rows.where(F.col(BATCH_COLUMN) < before)).drop(BATCH_COLUMN)
     if upto >= 0:
         rows = rows.unionByName(spark.read.schema(schema).parquet(_folded(sink, upto)))
     return rows.groupBy(*key).agg(F.sum(value).alias(value))

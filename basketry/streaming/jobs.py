@@ -8,8 +8,7 @@ double-counting a line.
 
 * running sums (spend per user, basket cells, user-product cells) are written as
   each batch's own sums, which add up, so they need no state store;
-* platinum alerts keep a running total and an alerted flag per user with
-  ``applyInPandasWithState``;
+* platinum alerts go on from the spend that earlier batches wrote in the same way;
 * hourly counts and the late-cutoff daily revenue are written as per-batch
   partial aggregates, which add up exactly, with distinct purchases per hour
   kept as distinct (hour, purchase) pairs;
@@ -18,20 +17,18 @@ double-counting a line.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketry import schemas
 from basketry.functions import line_value, sum_or_zero, utc_day, utc_day_end_micros, utc_hour
 from basketry.operators.matrices import basket_line_counts, user_product_quantities
 from basketry.operators.ranking import top_k
-from basketry.operators.spend import spend_by_user, user_copies
+from basketry.operators.spend import spend_by_user, summed_values
 from basketry.sources import payloads as pages
 from basketry.streaming import changelog
 
@@ -52,15 +49,6 @@ def payload_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def valued_line_stream(lines: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Stream of ``user_id, received_at, value``: each line valued at the
-    current price and multiplied by the number of users rows of its user."""
-    prices = products.where(F.col("product_id").isNotNull()).select("product_id", "price")
-    copies = user_copies(users)
-    joined = lines.join(prices, "product_id").join(copies, "user_id")
-    return joined.select("user_id", "received_at", (line_value() * F.col("copies")).alias("value"))
-
-
 # --- running aggregates ----------------------------------------------------
 
 SPEND_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("total_purchase_value", T.LongType())])
@@ -163,26 +151,8 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("value_at_crossing", T.LongType()),
     ]
 )
-ALERT_STATE = T.StructType([T.StructField("running", T.LongType()), T.StructField("alerted", T.BooleanType())])
-
-
-def _alert(threshold: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        running, alerted = state.get if state.exists else (0, False)
-        out = []
-        if not alerted:  # nothing more is kept or summed for a user after the alert
-            arrivals = pd.Series(dtype="int64")
-            for frame in batches:
-                values = frame["value"].fillna(0).astype("int64").groupby(frame["received_at"]).sum()
-                arrivals = arrivals.add(values, fill_value=0).astype("int64") if len(arrivals) else values
-            totals = arrivals.sort_index().cumsum() + running
-            crossed = totals[totals >= threshold]
-            if len(crossed):
-                out.append((int(key[0]), crossed.index[0], int(crossed.iloc[0])))
-            state.update((int(totals.iloc[-1]) if len(totals) else running, bool(out)))
-        yield pd.DataFrame(out, columns=["user_id", "crossed_at", "value_at_crossing"])
-
-    return update
+#: What a batch adds to each user's spend, and where that first reached the threshold.
+CROSSINGS = T.StructType([*SPEND_SCHEMA.fields, *ALERT_SCHEMA.fields[1:]])
 
 
 def start_platinum_alerts(
@@ -192,17 +162,50 @@ def start_platinum_alerts(
 
     Lines arrive in received_at order; within a batch a user's values are
     summed per arrival instant, so ``crossed_at`` is the first instant at
-    which the running total reaches the threshold.
+    which the running total reaches the threshold.  Each batch adds its spend per
+    user to ``<sink>/spend``, from which the next ones go on, and writes its new alerts to ``<sink>/alerts``.
     """
-    valued = valued_line_stream(lines, users, products)
-    alerts = valued.groupBy("user_id").applyInPandasWithState(
-        _alert(threshold), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return changelog.start(alerts, sink, checkpoint, "append", **kw)
+    spark = lines.sparkSession
+
+    def crossings(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        if batch_id and batch_id % FOLDED_EVERY == 0:
+            changelog.fold(spark, f"{sink}/spend", SPEND_SCHEMA, batch_id - 1)
+        # What a user spent in earlier batches comes before all arrivals, as a row without a time.
+        earlier = changelog.read_summed(spark, f"{sink}/spend", SPEND_SCHEMA, before=batch_id).select(
+            "user_id", F.lit(None).cast("timestamp").alias("received_at"), F.col("total_purchase_value").alias("value")
+        )
+        arrivals = summed_values(batch, users, products, "received_at").withColumn("value", F.coalesce("value", F.lit(0)))
+        so_far = Window.partitionBy("user_id").orderBy(F.col("received_at").asc_nulls_first())
+        arrived = F.col("received_at").isNotNull()
+        reached = F.when(arrived & (F.col("running") >= threshold), F.struct("received_at", "running"))
+        per_user = (
+            arrivals.unionByName(earlier)
+            .withColumn("running", F.sum("value").over(so_far))
+            .groupBy("user_id")
+            .agg(F.sum(F.when(arrived, F.col("value"))).alias("total_purchase_value"), F.min(reached).alias("first"))
+            .where(F.col("total_purchase_value").isNotNull())
+        )
+        return {
+            "spend": per_user.select(
+                "user_id",
+                "total_purchase_value",
+                F.col("first.received_at").alias("crossed_at"),
+                F.col("first.running").alias("value_at_crossing"),
+            )
+        }
+
+    def alerts(batch_id: int) -> dict[str, DataFrame]:
+        """Users who reached the threshold in this batch, but for those with an alert from an earlier one."""
+        known = changelog.read_all(spark, f"{sink}/alerts", ALERT_SCHEMA, with_batch=True)
+        known = known.where(F.col(changelog.BATCH_COLUMN) < batch_id).select("user_id")
+        crossed = changelog.read_batch(spark, f"{sink}/spend", CROSSINGS, batch_id).where(F.col("crossed_at").isNotNull())
+        return {"alerts": crossed.select(*ALERT_SCHEMA.names).join(known, "user_id", "left_anti")}
+
+    return changelog.start(lines, sink, checkpoint, "append", with_state=crossings, after=alerts, **kw)
 
 
 def platinum_alerts_result(spark: SparkSession, sink: str) -> DataFrame:
-    return changelog.read_all(spark, sink, ALERT_SCHEMA)
+    return changelog.read_all(spark, f"{sink}/alerts", ALERT_SCHEMA)
 
 
 # --- per-batch partial aggregates ------------------------------------------
