@@ -13,9 +13,8 @@ that is added again gets the same answer as the first time.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.tables import numbered
@@ -50,28 +49,7 @@ class DigestIndex:
 
         ``group_size`` counts the batch's rows with this text.
         """
-        rows = staged(
-            numbered(documents, id=doc_id, text=text).select(
-                "row", "id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest")
-            ),
-            "digests",
-        )
-        texts = rows.groupBy("digest").agg(
-            F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row")).alias("first"), F.count("*").alias("group_size")
-        )
-        index = self.spark.table(self.name)
-        new = staged(texts.join(index.hint("merge"), "digest", "left_anti"), "new-texts")
-        seen = texts.join(index.hint("merge"), "digest")
-        columns = ["digest", "group_size", "keep_id", F.when(F.expr("first.id <=> keep_id"), F.col("first.row")).alias("keep_row")]
-        answer = staged(new.withColumn("keep_id", F.col("first.id")).select(*columns).unionByName(seen.select(*columns)), "texts")
-        (
-            new.select("digest", F.col("first.id").alias("keep_id"))
-            .repartition(self.buckets, "digest")
-            .write.insertInto(self.name)
-        )
-        return rows.join(answer, "digest").select(
-            "row", "id", "keep_id", "group_size", F.expr("row <=> keep_row").alias("kept"), "digest"
-        )
+        return self._add(self._digests(documents, doc_id, text), F.lit(0), 1)
 
     def add_in_parts(self, documents: DataFrame, doc_id: str = "doc_id", text: str = "text", parts: int = PARTS) -> DataFrame:
         """Add a large table of numeric ids part by part, smallest ids first; the answer is that of :meth:`add` for the whole table.
@@ -79,11 +57,37 @@ class DigestIndex:
         A text that an earlier part holds is matched by the index and moves no further, and a run that stops
         has lost one part only: added again, the parts before it get the same answer.
         """
-        edges = documents.agg(F.percentile_approx(doc_id, [n / parts for n in range(1, parts)])).first()[0] or []
+        rows = self._digests(documents, doc_id, text)
+        edges = sorted(set(rows.agg(F.percentile_approx("id", [n / parts for n in range(1, parts)])).first()[0] or []))
         part = F.lit(0)
-        for edge in sorted(set(edges)):
-            part = part + F.when(F.col(doc_id) <= edge, 0).otherwise(1)  # null ids come last
-        added = [self.add(documents.where(part == n), doc_id, text) for n in range(len(set(edges)) + 1)]
-        found = staged(reduce(DataFrame.unionByName, added).drop("group_size"), "added-parts")
-        sizes = staged(found.groupBy("digest").agg(F.count("*").alias("group_size")), "group-sizes")
-        return found.join(sizes, "digest").select("row", "id", "keep_id", "group_size", "kept", "digest")
+        for edge in edges:
+            part = part + F.when(F.col("id") <= edge, 0).otherwise(1)  # null ids come last
+        return self._add(rows, part, len(edges) + 1)
+
+    def _digests(self, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+        """``row, id, digest`` of each document; the texts are read this once."""
+        digest = F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest")
+        return staged(numbered(documents, id=doc_id, text=text).select("row", "id", digest), "digests")
+
+    def _add(self, rows: DataFrame, part: Column, parts: int) -> DataFrame:
+        """Append the texts of each part that the index lacks, then answer for all ``rows`` from the index.
+
+        The texts are staged, so they come to each join in no order and are dealt out by the index's buckets,
+        however many partitions a shuffle has otherwise.  The index stays where it is, and a bucket gets one file.
+        """
+        first = F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row")).alias("first")
+        texts = staged(rows.groupBy(part.alias("part"), "digest").agg(first, F.count("*").alias("size")), "texts")
+        for n in range(parts):
+            new = texts.where(F.col("part") == n).join(self._index(), "digest", "left_anti")
+            new.select("digest", F.col("first.id").alias("keep_id")).write.insertInto(self.name)
+        known = texts.join(self._index(), "digest").groupBy("digest").agg(
+            F.first("keep_id").alias("keep_id"), F.min("first").alias("first"), F.sum("size").alias("group_size")
+        )
+        first_row = F.when(F.expr("first.id <=> keep_id"), F.col("first.row")).alias("keep_row")
+        answer = staged(known.select("digest", "group_size", "keep_id", first_row), "answers")
+        return rows.join(answer, "digest").select(
+            "row", "id", "keep_id", "group_size", F.expr("row <=> keep_row").alias("kept"), "digest"
+        )
+
+    def _index(self) -> DataFrame:
+        return self.spark.table(self.name).hint("merge")

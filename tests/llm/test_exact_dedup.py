@@ -38,6 +38,22 @@ def test_parts_give_the_answer_of_the_whole_table(spark):
     assert sorted(map(str, parts)) == sorted(map(str, whole)) and sum(r["kept"] for r in parts) == 10
 
 
+def test_a_part_adds_one_file_to_each_bucket(spark):
+    """Also where shuffles have more partitions than the index has buckets."""
+    frame = spark.range(400).selectExpr("id AS doc_id", "string(id % 300) AS text")
+    path = run_folder(spark, "index")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = DigestIndex(spark, path, buckets=3).add_in_parts(frame, parts=2)
+        assert found.where("kept").count() == 300
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.read.parquet(path).inputFiles()) <= 2 * 3
+
+
 def test_empty_batch(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert DigestIndex(spark, run_folder(spark, "index"), buckets=2).add(none).count() == 0
