@@ -156,3 +156,13 @@ def test_long_layout_option(spark):
     assert rows_of(matrices.basket_matrix(lines, layout="long")) == [(1, 10, 2)]
     assert rows_of(matrices.user_product_matrix(lines, layout="long")) == [(5, 10, 5)]
     assert rows_of(matrices.user_product_matrix(lines, domain=[10, 11])) == [(5, 5, 0)]
+
+
+def test_zeros_of_a_wide_export_take_little_space(spark, tmp_path):
+    from basketry.sinks.csv import write_wide_csv
+
+    keys, products = 20_000, 2_000
+    cells = spark.range(keys).selectExpr("id AS user_id", f"id * 7 % {products} AS product_id", "1L AS quantity")
+    write_wide_csv(cells, str(tmp_path / "wide"), "user_id", "quantity")
+    written = sum(part.stat().st_size for part in (tmp_path / "wide").glob("part-*"))
+    assert written < 2 * keys * products / 150
