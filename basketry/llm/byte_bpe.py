@@ -17,7 +17,9 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import re
 from array import array
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,29 @@ PART = (1 << PART_BITS) - 1
 UNQUEUED = (1 << 2 * PART_BITS) - 1
 
 
+@cache
+def _split_plain():
+    """``SPLIT`` for texts without characters beyond U+FFFF, in half the time: its classes are written out as ranges."""
+    plain = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+
+    def members(kind: str) -> str:
+        return "".join(f"{re.escape(m[0][0])}-{re.escape(m[0][-1])}" for m in regex.finditer(f"{kind}+", plain))
+
+    letters, numbers, spaces = map(members, (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+    ).findall
+
+
+_split_any = regex.compile(SPLIT).findall
+_beyond = re.compile("[\U00010000-\U0010ffff]").search
+
+
+def split(text: str) -> list[str]:
+    """The pieces that ``SPLIT`` cuts a text into."""
+    return _split_any(text) if _beyond(text) else _split_plain()(text)
+
+
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """The ranks file at ``path``: a base64 token and its rank on each line."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -59,7 +84,7 @@ class Pieces(dict[str, bytes]):
         if len(self) * 2 > encoder.max_pieces:
             self.older = dict(self)
             self.clear()
-        found = self[piece] = self.older.get(piece) or encoder.encode_piece(piece.encode()).tobytes()
+        found = self[piece] = self.older.get(piece) or encoder.encode_piece(piece.encode())
         return found
 
 
@@ -79,7 +104,6 @@ class Transducer:
                     self.trie.append({})
                 node = self.trie[node][byte]
             self.ends[node] = rank
-        self.split = regex.compile(SPLIT).findall
         self.pieces = Pieces(self)
         self.edges: dict[int, dict[bytes, list[tuple[bytes, float]]]] = {0: {}, -1: {}}
         self.forget()
@@ -92,9 +116,10 @@ class Transducer:
         #: The ways of each state, each packed into one number: its node, the token before it and its queue.
         self.states: list[tuple[int, ...]] = [(0,)]
         self.numbers = {(0,): 0}
-        #: By state and byte: the next state, or its complement if the step emits tokens.
+        #: By state and byte, as ``state << 8 | byte``: the next state, shifted too, or its complement if the step emits tokens.
         self.steps: dict[int, int] = {}
-        self.emitted: dict[int, tuple[int, ...]] = {}
+        #: The ids that a step emits, as the bytes of an array.
+        self.emitted: dict[int, bytes] = {}
 
     def merged(self, piece: bytes, until: int = 1) -> list[bytes]:
         """Merge the neighbours of lowest rank until so many parts are left."""
@@ -142,8 +167,9 @@ class Transducer:
             self.queues.append(waiting)
         return place << 2 * PART_BITS
 
-    def step(self, state: int, byte: int) -> int:
-        """Find the state after ``byte``, and the tokens that are certain by then."""
+    def step(self, taken: int) -> int:
+        """Find the state after a state and byte, and the tokens that are certain by then."""
+        state, byte = taken >> 8, taken & 255
         trie, ends, pairs, queues, ways, cut = self.trie, self.ends, self.pairs, self.queues, [], None
         for way in self.states[state]:
             node = trie[way & PART].get(byte)
@@ -169,29 +195,31 @@ class Transducer:
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
+        number <<= 8
         if sure:
-            self.emitted[state << 8 | byte] = sure
+            self.emitted[taken] = array("i", sure).tobytes()
             number = ~number
-        self.steps[state << 8 | byte] = number
+        self.steps[taken] = number
         return number
 
-    def encode_piece(self, piece: bytes) -> array:
+    def encode_piece(self, piece: bytes) -> bytes:
+        """The ids of a piece, as the bytes of an array."""
         if piece in self.ranks:
-            return array("i", [self.ranks[piece]])
-        state, ids, steps = 0, array("i"), self.steps
+            return array("i", [self.ranks[piece]]).tobytes()
+        state, ids, steps, emitted = 0, b"", self.steps, self.emitted
         for byte in piece:
-            after = steps.get(state << 8 | byte)
-            if after is None:
-                after = self.step(state, byte)
-            if after < 0:
-                ids.extend(self.emitted[state << 8 | byte])
-                after = ~after
-            state = after
-        ids.extend(self.queues[self.states[state][-1] >> 2 * PART_BITS])
-        return ids
+            taken = state | byte
+            try:
+                state = steps[taken]
+            except KeyError:
+                state = self.step(taken)
+            if state < 0:
+                ids += emitted[taken]
+                state = ~state
+        return ids + array("i", self.queues[self.states[state >> 8][-1] >> 2 * PART_BITS]).tobytes()
 
     def encode(self, text: str) -> array:
-        return array("i", b"".join(map(self.pieces.__getitem__, self.split(text))))
+        return array("i", b"".join(map(self.pieces.__getitem__, split(text))))
 
 
 _BUILT: list[Transducer] = []

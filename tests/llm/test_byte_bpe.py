@@ -1,6 +1,7 @@
 import random
 
 import pytest
+import regex
 import tiktoken
 
 from basketry.llm import byte_bpe
@@ -26,6 +27,15 @@ def test_same_ids_as_merging_by_rank(ranks):
         assert list(transducer.encode(text or "")) == told.encode_ordinary(text or "")
 
 
+def test_every_character_is_cut_alike_in_plain_and_other_texts():
+    cut = regex.compile(byte_bpe.SPLIT).findall
+    plain = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    for text in ["".join(plain), "a ".join(plain), " 1".join(plain), "  ".join(plain), " !".join(plain)]:
+        assert byte_bpe.split(text) == cut(text)
+    for text in ["𝒳𝒴 𝟙𝟚 🙂  x", "we'll 𐐀b"]:
+        assert byte_bpe.split(text) == cut(text)
+
+
 def test_round_trip(spark, ranks):
     texts = some_texts(60) + ["x é " * 40000]
     frame = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, decoded string")
