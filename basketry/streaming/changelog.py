streaming_shopping_sessions: compute each batch's sums once

Symptom: Every batch scanned its new lines about nine times and worked out the same sessions again for each table it writes.
Evidence: Over 2.6 million lines in four batches, 37.8 million rows were read, 239 MB shuffled and 877 task seconds a GB used.
Fix: Lines are added up once per user, cell and purchase; these sums and the cells of sessions made from them are persisted on disk for the batch and released after it.
Effect: at 1 GB of input CPU 976 -> 1067 s, shuffle 2.61 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 6.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 155 -> 117 MB; at 6 GB of input CPU 3014 -> 2468 s, shuffle 15.67 -> 9.60 GB, spill 0.00 -> 0.00 GB, read 48.04 -> 37.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 1062 -> 1145 s, shuffle 2.92 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 8.17 -> 6.92 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 155 -> 138 MB.

@@ -43,6 +43,7 @@ def start(
     name: str | None = None,
     after: Callable[[int], dict[str, DataFrame]] | None = None,
     with_state: Callable[[DataFrame, int], dict[str, DataFrame]] | None = None,
+    release: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Run ``stream`` into the result table ``sink``.
 
@@ -50,12 +51,13 @@ def start(
     named frames written to ``<sink>/<name>``.  ``after`` gets the batch's number
     once that is written, and may return further frames to write.  ``with_state`` is used in place
     of ``transform`` by jobs that carry state from batch to batch: it gets the batch's number too, reads
-    what the batch before wrote with ``read_batch`` and returns the new state among its frames.  With ``available_now`` the
-    query processes what has arrived and stops; otherwise it runs every
+    what the batch before wrote with ``read_batch`` and returns the new state among its frames.  ``release`` is called
+    at the end of each batch, also of one that failed, to unpersist what several of its frames are made from.
+    With ``available_now`` the query processes what has arrived and stops; otherwise it runs every
     ``interval``.
     """
 
-    def each(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         out = with_state(batch, batch_id) if with_state else transform(batch) if transform else batch
         if isinstance(out, dict):
             for part, frame in out.items():
@@ -65,6 +67,13 @@ def start(
         for part, frame in (after(batch_id) if after else {}).items():
             write_batch(frame, f"{sink}/{part}", batch_id)
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        try:
+            write(batch, batch_id)
+        finally:
+            if release:
+                release()
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(each)
     if name:
         writer = writer.queryName(name)

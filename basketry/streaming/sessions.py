@@ -13,6 +13,7 @@ Lines must arrive in the order of ``received_at``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +39,13 @@ SESSIONS = T.StructType(
 MINUTE = 60_000_000  # microseconds
 
 
+def _added_up(rows: DataFrame, *key: str) -> DataFrame:
+    """First and last time, lines and units for each value of ``key``."""
+    return rows.groupBy(*key).agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("lines").alias("lines"), F.sum("units").alias("units")
+    )
+
+
 def _in_sessions(cells: DataFrame, gap: int) -> DataFrame:
     """``cells`` with the start and end of the session they are part of."""
     by_time = Window.partitionBy("user_id").orderBy("cell")
@@ -76,34 +84,47 @@ def start_shopping_sessions(
     spark, lateness, gap = lines.sparkSession, lateness_minutes * MINUTE, gap_minutes * MINUTE
     bought, arrived = F.unix_micros("purchased_at"), F.unix_micros("received_at")
 
+    shared: list[DataFrame] = []
+
+    def held(df: DataFrame) -> DataFrame:
+        """``df``, computed once for all that a batch writes; on disk, since a batch may be large."""
+        shared.append(df.persist(StorageLevel.DISK_ONLY))
+        return df
+
+    def release() -> None:
+        while shared:
+            shared.pop().unpersist()
+
     def per_batch(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         before = lambda name, schema: changelog.read_batch(spark, f"{sink}/{name}", schema, batch_id - 1)
         dated = batch.where("user_id is not null and purchased_at is not null")
         late = F.coalesce(arrived - bought > lateness, F.lit(False))
-        on_time = dated.where(~late).withColumn("cell", F.floor(bought / gap))
-        cells = (
-            on_time.select("user_id", "cell", bought.alias("first_at"), bought.alias("last_at"), F.lit(1).alias("lines"), F.col("quantity").alias("units"))
-            .unionByName(before("open_cells", CELLS))
-            .groupBy("user_id", "cell")
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("lines").alias("lines"), F.sum("units").alias("units"))
-        )
-        purchases = (
-            on_time.where("purchase_id is not null").select(*PURCHASES.names).unionByName(before("open_purchases", PURCHASES)).distinct()
+        arrivals = dated.where(~late).select(
+            "user_id",
+            F.floor(bought / gap).alias("cell"),
+            "purchase_id",
+            bought.alias("first_at"),
+            bought.alias("last_at"),
+            F.lit(1).alias("lines"),
+            F.col("quantity").alias("units"),
         )
-        clock = batch.select(arrived.alias("arrived_until")).unionByName(before("clock", CLOCK)).agg(F.max("arrived_until").alias("arrived_until"))
-        until = clock.first()[0]
+        carried_on = before("open_cells", CELLS).unionByName(before("open_purchases", PURCHASES), allowMissingColumns=True)
+        visits = held(_added_up(arrivals.unionByName(carried_on), "user_id", "cell", "purchase_id"))
+        cells = held(_in_sessions(_added_up(visits, "user_id", "cell"), gap))
+        purchases = visits.where("purchase_id is not null").select(*PURCHASES.names)
+        clock = batch.select(arrived.alias("arrived_until")).unionByName(before("clock", CLOCK))
+        until = clock.agg(F.max("arrived_until")).first()[0]
         closed = F.lit(False) if until is None else F.col("session_end") + gap < until - lateness
-        cells = _in_sessions(cells, gap)
         still_open = cells.where(~closed)
         return {
             "late": dated.where(late),
             "closed": _sessions(cells.where(closed), purchases),
             "open_cells": still_open.select(*CELLS.names),
             "open_purchases": purchases.join(still_open.select("user_id", "cell"), ["user_id", "cell"], "left_semi"),
-            "clock": clock,
+            "clock": spark.createDataFrame([(until,)], CLOCK),
         }
 
-    return changelog.start(lines, sink, checkpoint, "append", with_state=per_batch, **kw)
+    return changelog.start(lines, sink, checkpoint, "append", with_state=per_batch, release=release, **kw)
 
 
 def shopping_sessions_result(spark: SparkSession, sink: str, gap_minutes: int = 30) -> DataFrame:

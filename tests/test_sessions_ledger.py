@@ -79,3 +79,19 @@ def test_ledger(spark, tmp_path, batches):
     assert plain(ledger.dropped_deliveries(spark, sink).collect()) == plain(dropped)
     recent = changelog.read_batch(spark, f"{sink}/recent", ledger.KEPT, changelog.newest_batch(spark, f"{sink}/recent"))
     assert 0 < recent.count() < len(last) / 2
+
+
+def test_sessions_of_a_batch_are_computed_once(spark, tmp_path, monkeypatch):
+    """What a batch writes comes from the same persisted sums, and these are released after it."""
+    plans, write = {}, changelog.write_batch
+
+    def noted(df, sink, batch_id):
+        plans[sink.rsplit("/", 1)[1], batch_id] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, sink, batch_id)
+
+    monkeypatch.setattr(changelog, "write_batch", noted)
+    persisted = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before = persisted()
+    replay(spark, tmp_path, made_up_lines(3, 60), sessions.start_shopping_sessions, 2)
+    assert all("InMemoryRelation" in plans[part, n] for part in ("closed", "open_cells", "open_purchases") for n in range(2))
+    assert persisted() == before
