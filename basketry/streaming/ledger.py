@@ -50,29 +50,23 @@ def start_line_ledger(lines: DataFrame, sink: str, checkpoint: str, delay_hours:
     def per_batch(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         before = changelog.read_batch(spark, f"{sink}/recent", KEPT, batch_id - 1)
         rows = batch.withColumn("line", F.struct(*LINE.names)).withColumn("at", F.unix_micros("received_at"))
-        by_line = staged(
-            rows.groupBy("line").agg(F.min("at").alias("first"), F.max("at").alias("last")).join(before, "line", "left"), "lines"
-        )
+        by_line = rows.groupBy("line").agg(F.min("at").alias("first"), F.max("at").alias("last"))
         several = F.col("kept_at").isNotNull() | (F.col("first") < F.col("last"))
-        arrivals = staged(
-            rows.select("line", "at").distinct().join(by_line.where(several).select("line", "kept_at"), "line"), "repeated-lines"
-        )
-        kept = _kept_again(arrivals, delay)
-        dropped = staged(
-            arrivals.select("line", "at").join(before.unionByName(kept).withColumnRenamed("kept_at", "at"), ["line", "at"], "left_anti"),
-            "dropped-deliveries",
-        )
-        clock = by_line.agg(F.max("last")).first()[0]
-        recent = (
-            before.unionByName(kept)
-            .unionByName(by_line.where(~several).select("line", F.col("last").alias("kept_at")))
-            .groupBy("line")
-            .agg(F.max("kept_at").alias("kept_at"))
-        )
+        repeated = staged(by_line.join(before, "line", "left").where(several).select("line", "kept_at"), "repeated-lines")
+        arrivals = staged(rows.where("at is not null").select("line", "at").join(repeated, "line"), "repeated-deliveries")
+        kept_again = before.unionByName(_kept_again(arrivals, delay)).withColumnRenamed("kept_at", "at")
+        dropped = staged(arrivals.select("line", "at").join(kept_again, ["line", "at"], "left_anti"), "dropped-deliveries")
+        kept = rows.join(dropped, ["line", "at"], "left_anti")
+        clock = rows.agg(F.max("at")).first()[0]
+        # Compared as a timestamp, which lets the scan skip what arrived longer ago.
+        still_recent = F.col("received_at") >= F.timestamp_micros(F.lit(None if clock is None else clock - delay))
+        recent = before if clock is None else before.where(F.col("kept_at") >= clock - delay)
         return {
-            "ledger": rows.join(dropped, ["line", "at"], "left_anti").select(*schemas.PURCHASE_LINES.names),
-            "dropped": rows.join(dropped, ["line", "at"], "left_semi").select(*schemas.PURCHASE_LINES.names),
-            "recent": recent if clock is None else recent.where(F.col("kept_at") + delay >= clock),
+            "ledger": kept.select(*schemas.PURCHASE_LINES.names),
+            "dropped": dropped.select("line.*", F.timestamp_micros("at").alias("received_at")),
+            "recent": recent.unionByName(kept.where(still_recent).select("line", F.col("at").alias("kept_at")))
+            .groupBy("line")
+            .agg(F.max("kept_at").alias("kept_at")),
         }
 
     return changelog.start(lines, sink, checkpoint, "append", with_state=per_batch, **kw)

@@ -95,3 +95,39 @@ def test_sessions_of_a_batch_are_computed_once(spark, tmp_path, monkeypatch):
     replay(spark, tmp_path, made_up_lines(3, 60), sessions.start_shopping_sessions, 2)
     assert all("InMemoryRelation" in plans[part, n] for part in ("closed", "open_cells", "open_purchases") for n in range(2))
     assert persisted() == before
+
+
+def test_only_repeated_lines_are_staged_for_the_ledger(spark, tmp_path, monkeypatch):
+    """Lines that come once go straight to the ledger; dropped deliveries don't need the batch read again."""
+    staged, rows, dropped_from, write = ledger.staged, [], [], changelog.write_batch
+
+    def counted(df, name):
+        out = staged(df, name)
+        rows.append(out.count())
+        return out
+
+    def noted(df, sink, batch_id):
+        if sink.endswith("/dropped"):
+            dropped_from.extend(df.inputFiles())
+        write(df, sink, batch_id)
+
+    monkeypatch.setattr(ledger, "staged", counted)
+    monkeypatch.setattr(changelog, "write_batch", noted)
+    lines = [(n, 1, 1, 1, T0, T0 + n * MINUTE) for n in range(40)]
+    sink = replay(spark, tmp_path, lines, ledger.start_line_ledger, 2)
+    assert plain(ledger.line_ledger_result(spark, sink).collect()) == plain(lines)
+    assert rows and not any(rows)
+    assert not [f for f in dropped_from if f"{tmp_path.name}/source" in f]
+
+
+def test_ledger_keeps_lines_without_an_arrival_time(spark, tmp_path):
+    """They are neither dropped nor a reason to drop others; a batch without lines changes nothing."""
+    first, other = (1, 1, 1, 1, T0), (2, None, 1, None, None)
+    untimed = [(*first, None), (*first, None), (*other, None)]
+    batches = [untimed + [(*first, T0), (*first, T0 + MINUTE)], [], untimed + [(*other, T0 + 2 * MINUTE), (*first, T0 + 3 * MINUTE)], untimed]
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("source", "sink", "checkpoint"))
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.PURCHASE_LINES).coalesce(1).write.mode("append").parquet(source)
+        ledger.start_line_ledger(jobs.line_stream(spark, source), sink, checkpoint).awaitTermination()
+    assert plain(ledger.line_ledger_result(spark, sink).collect()) == plain(3 * untimed + [(*first, T0), (*other, T0 + 2 * MINUTE)])
+    assert plain(ledger.dropped_deliveries(spark, sink).collect()) == plain([(*first, T0 + MINUTE), (*first, T0 + 3 * MINUTE)])
