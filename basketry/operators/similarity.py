@@ -144,11 +144,14 @@ def item_similarity(lines: DataFrame, k: int = 10, large_basket: int = LARGE_BAS
     products = staged(positions(norms, F.col("product_id")).select("product_id", "norm2", number), "similarity-products")
     parts = max(2 * lines.sparkSession.sparkContext.defaultParallelism, cells.count() // CELLS_PER_TASK)
 
-    entry = lambda amount: F.collect_list(F.struct("product", F.col(amount).alias("amount"))).alias("basket")
+    entry = lambda amount: F.collect_list(F.struct(F.col(amount).alias("amount"), "product")).alias("basket")
+    # Baskets are shuffled once for each product in them; with equal amounts side by side they compress better.
+    by_amount = lambda basket: F.sort_array(basket).alias("basket")
     baskets = staged(cells.join(products, "product_id").groupBy("user_id").agg(entry("quantity")), "similarity-baskets")
     content = [F.col("basket.product").alias("products"), F.col("basket.amount").alias("amounts")]
     part = F.pmod(F.hash("product"), F.lit(parts)).alias("part")
-    small = baskets.where(F.size("basket") <= large_basket).select(F.explode("basket").alias("one"), "basket")
+    small = baskets.where(F.size("basket") <= large_basket).select(by_amount("basket"))
+    small = small.select(F.explode("basket").alias("one"), "basket")
     small = small.select(F.col("one.product").alias("product"), F.col("one.amount").alias("weight"), *content)
     # Every product has a row, also one that only large baskets hold.
     nothing = [F.lit(0).cast("long").alias("weight"), F.expr("cast(array() as array<int>) as products"), F.expr("cast(array() as array<bigint>) as amounts")]
@@ -156,9 +159,9 @@ def item_similarity(lines: DataFrame, k: int = 10, large_basket: int = LARGE_BAS
 
     large = baskets.where(F.size("basket") > large_basket)
     large = large.select("*", F.explode(F.sequence(F.lit(1), F.size("basket"), F.lit(PIECE))).alias("at"))
-    large = large.select(F.lit(_LARGE).alias("product"), F.col("user_id").alias("weight"), F.slice("basket", F.col("at"), F.lit(PIECE)).alias("basket"))
+    large = large.select(F.lit(_LARGE).alias("product"), F.col("user_id").alias("weight"), by_amount(F.slice("basket", F.col("at"), F.lit(PIECE))))
     lengths = products.groupBy(F.floor(F.col("product") / PIECE)).agg(entry("norm2"))
-    lengths = lengths.select(F.lit(_NORMS).alias("product"), F.lit(0).cast("long").alias("weight"), "basket")
+    lengths = lengths.select(F.lit(_NORMS).alias("product"), F.lit(0).cast("long").alias("weight"), by_amount("basket"))
     everywhere = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
     common = large.unionByName(lengths).repartition(parts).select(everywhere, "product", "weight", *content)
 

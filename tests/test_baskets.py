@@ -211,6 +211,36 @@ def test_similarity_ships_baskets_not_pairs(spark):
     assert len(found[256]) == 300 * 5
 
 
+def test_similarity_ships_equal_amounts_side_by_side(spark, monkeypatch):
+    """Small baskets, pieces of large ones and norms all reach their tasks in the order of their amounts."""
+    from basketry.operators import similarity
+
+    def checking(width, k):
+        def check(batches):
+            for batch in batches:
+                for amounts in batch.column("amounts").to_pylist():
+                    if amounts != sorted(amounts):
+                        raise ValueError(f"not in order: {amounts}")
+            yield from ()
+
+        return check
+
+    monkeypatch.setattr(similarity, "_nearest_products", checking)
+    lines = [(u, p, 1 + (u + p * p) % 5) for u in range(20) for p in range(3 + u)]
+    lines = spark.createDataFrame(lines, "user_id long, product_id long, quantity long")
+    assert similarity.item_similarity(lines, large_basket=12).count() == 0
+
+
+def test_similarity_of_odd_lines(spark):
+    """Nulls, sums of zero and below, and a repeated line."""
+    from basketry.operators.similarity import item_similarity
+
+    lines = [(1, 1, 2), (1, 2, 1), (1, 2, 1), (1, 3, None), (1, 4, -1), (2, 4, 3), (2, 2, 1), (None, 1, 5), (2, None, 5), (3, 5, 1), (3, 6, 1), (3, 6, -1)]
+    lines = spark.createDataFrame(lines, "user_id long, product_id long, quantity long")
+    found = [(p, n, round(s, 6), rank) for p, n, s, rank in sorted(rows_of(item_similarity(lines)))]
+    assert found == [(1, 2, 0.894427, 1), (2, 1, 0.894427, 1), (2, 4, 0.141421, 2), (4, 2, 0.141421, 1)]
+
+
 def test_equal_cosines_rank_by_id(spark):
     """Neighbours in the order of exact fractions, ties by id."""
     from fractions import Fraction
